@@ -10,6 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blocktables.operators import analytics as A
+from blocktables.operators import approx as AP
+from blocktables.operators import graph as G
+from blocktables.operators import market as M
+from blocktables.operators import quality as Q
+from blocktables.operators.common import checkpointed
 from blocktables.operators.checks import check_event_rows as _check_rows
 from blocktables.operators.checks import loaded_from_parsed, registry_of
 from blocktables.operators import flatten as FL
@@ -148,3 +153,112 @@ def payload_fields_long(spark: SparkSession, root: str) -> DataFrame:
 def merge_duplicate_fields(spark: SparkSession, root: str) -> DataFrame:
     """Field names repeated inside one event and the tags the merge keeps."""
     return FL.duplicate_field_report(parse_events(raw_event_log(spark, root)))
+
+
+def duplicate_event_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Per day file: exact copies of rows (kept, since copies can be real events)."""
+    return Q.duplicate_event_rows(raw_event_log(spark, root))
+
+
+def late_events_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per day file: rows dated outside the file's day."""
+    return Q.late_events_report(raw_event_log(spark, root))
+
+
+def raw_row_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Per day file and type: invalid, fieldless and flattened rows."""
+    return Q.raw_row_reconciliation(parse_events(raw_event_log(spark, root)))
+
+
+def schema_drift_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per type and field: first and last day seen and the tags carried."""
+    return Q.schema_drift_report(flatten_all(spark, root))
+
+
+def payload_value_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Per type and field: presence, NULLs, distinct values and lengths."""
+    return Q.payload_value_profile(flatten_all(spark, root))
+
+
+def unknown_type_tags(spark: SparkSession, root: str) -> DataFrame:
+    """Field tags outside the type map."""
+    return Q.unknown_type_tags(flatten_all(spark, root))
+
+
+def transaction_envelope_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    """Transactions whose rows disagree on their envelope."""
+    return Q.transaction_envelope_conflicts(raw_event_log(spark, root))
+
+
+def envelope_payload_address_match(spark: SparkSession, root: str) -> DataFrame:
+    """How often payload addresses equal the transaction's own accounts."""
+    return Q.envelope_payload_address_match(loaded(spark, root))
+
+
+# The service account whose events the address search and reach report follow.
+SERVICE_ACCOUNT = "0xF3A90C6E21D85B47"
+
+
+def event_search_by_address(spark: SparkSession, root: str, address: str = SERVICE_ACCOUNT) -> DataFrame:
+    """Every loaded event field holding the given address."""
+    return Q.event_search_by_address(loaded(spark, root), address)
+
+
+def purchases_priced_asof(spark: SparkSession, root: str) -> DataFrame:
+    """Each purchase valued at the latest COIN/USD quote at or before it."""
+    return M.purchases_priced_asof(loaded(spark, root))
+
+
+def collectible_holding_periods(spark: SparkSession, root: str) -> DataFrame:
+    """Who held each collectible from when until the next deposit."""
+    return M.collectible_holding_periods(loaded(spark, root))
+
+
+def open_listings_state(spark: SparkSession, root: str) -> DataFrame:
+    """Marketplace listings with their state."""
+    return M.open_listings_state(loaded(spark, root))
+
+
+def daily_active_accounts_approx(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate distinct active accounts per day."""
+    return AP.daily_active_accounts_approx(loaded(spark, root))
+
+
+def distinct_tx_per_type_approx(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate distinct transactions per event type."""
+    return AP.distinct_tx_per_type_approx(loaded(spark, root))
+
+
+def coin_amount_quantiles_approx(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate quantiles of deposit and withdrawal amounts."""
+    return AP.coin_amount_quantiles_approx(loaded(spark, root))
+
+
+def heavy_hitter_payers_approx(spark: SparkSession, root: str) -> DataFrame:
+    """Payers behind at least 1% of loaded events, in one pass."""
+    return AP.heavy_hitter_payers(loaded(spark, root))
+
+
+def sample_events_per_type(spark: SparkSession, root: str) -> DataFrame:
+    """Five uniformly drawn loaded events per event type."""
+    return AP.sample_events_per_type(loaded(spark, root))
+
+
+def coin_transfer_edges(spark: SparkSession, root: str) -> DataFrame:
+    """Sender-to-receiver coin transfer edges."""
+    return G.coin_transfer_edges(loaded(spark, root))
+
+
+def transfer_components(spark: SparkSession, root: str) -> DataFrame:
+    """Connected components of the transfer graph."""
+    return G.connected_components(checkpointed(G.coin_transfer_edges(loaded(spark, root))))
+
+
+def account_rank(spark: SparkSession, root: str) -> DataFrame:
+    """PageRank of accounts over the transfer graph."""
+    return G.pagerank(checkpointed(G.coin_transfer_edges(loaded(spark, root))))
+
+
+def reach_from_account(spark: SparkSession, root: str, source: str = SERVICE_ACCOUNT.lower()) -> DataFrame:
+    """Transfer hops from the service account."""
+    return G.reach_from(checkpointed(G.coin_transfer_edges(loaded(spark, root))), source)

@@ -31,7 +31,6 @@ STAKING_REWARD_PAID = "A.2c4e6a8b0d1f3e57.Staking.RewardPaid"
 ACCOUNT_CREATED = "core.AccountCreated"
 
 AMOUNT = "decimal(38,8)"
-ZERO_AMOUNT = F.lit(0).cast(AMOUNT)
 
 
 def amount(flat_fields: str, name: str, stype: str = "decimal(20,8)") -> F.Column:
@@ -40,7 +39,7 @@ def amount(flat_fields: str, name: str, stype: str = "decimal(20,8)") -> F.Colum
 
 
 def exact_sum(col: F.Column) -> F.Column:
-    return F.coalesce(F.sum(col.cast(AMOUNT)), ZERO_AMOUNT).cast(AMOUNT)
+    return F.coalesce(F.sum(col.cast(AMOUNT)), F.lit(0).cast(AMOUNT)).cast(AMOUNT)
 
 
 def daily_purchase_volume(loaded: DataFrame) -> DataFrame:
