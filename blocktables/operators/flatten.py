@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blocktables.functions.payload import apply_field_rule, merge_repeated, parse_payload, raw_fields
+from blocktables.functions.payload import apply_field_rule, field_value, merge_repeated, parse_payload, raw_fields
 from blocktables.functions.time import date_of_seconds, day_of_log_file
 
 ENVELOPE = ["block_id", "tx_id", "proposer", "payer", "authorizers", "unix_time", "event_type"]
@@ -125,8 +125,5 @@ def wide_columns(flat: DataFrame, columns: list[tuple[str, str]]) -> list:
     """One text column per (field name, output name), NULL when absent from the row."""
     out = []
     for field_name, alias in columns:
-        out.append(
-            F.try_element_at(F.filter("fields", lambda f, n=field_name: f["name"] == F.lit(n)), F.lit(1))["value"]
-            .alias(alias)
-        )
+        out.append(field_value(F.col("fields"), field_name).alias(alias))
     return out
