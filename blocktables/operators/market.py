@@ -105,26 +105,37 @@ def owner_state(rel: DataFrame) -> DataFrame:
 
 
 def listing_events(loaded: DataFrame) -> DataFrame:
-    """Listing-related events as (kind, listing_id, unix_time, seller, price)."""
+    """Listing-related events as (kind, listing_id, unix_time, seller, price), plus `day` when present."""
+    extra = ["day"] if "day" in loaded.columns else []
     created = loaded.where(F.col("event_type") == MARKET_LISTING_CREATED).select(
-        F.lit("created").alias("kind"), amount("fields", "listingId", ID).alias("listing_id"), "unix_time",
+        *extra, F.lit("created").alias("kind"), amount("fields", "listingId", ID).alias("listing_id"), "unix_time",
         field_value(F.col("fields"), "seller").alias("seller"), amount("fields", "price").alias("price"))
     bought = loaded.where(F.col("event_type") == MARKET_PURCHASED).select(
-        F.lit("purchased").alias("kind"), amount("fields", "id", ID).alias("listing_id"), "unix_time",
+        *extra, F.lit("purchased").alias("kind"), amount("fields", "id", ID).alias("listing_id"), "unix_time",
         F.lit(None).cast("string").alias("seller"), F.lit(None).cast("decimal(20,8)").alias("price"))
     removed = loaded.where(F.col("event_type") == MARKET_LISTING_REMOVED).select(
-        F.lit("removed").alias("kind"), amount("fields", "listingId", ID).alias("listing_id"), "unix_time",
+        *extra, F.lit("removed").alias("kind"), amount("fields", "listingId", ID).alias("listing_id"), "unix_time",
         F.lit(None).cast("string").alias("seller"), F.lit(None).cast("decimal(20,8)").alias("price"))
     return created.unionByName(bought).unionByName(removed).where(F.col("listing_id").isNotNull())
 
 
-def listing_state(events: DataFrame) -> DataFrame:
-    """One row per created listing with its state; order-independent, so daily merges are idempotent."""
+def listing_partials(events: DataFrame) -> DataFrame:
+    """Per (day, listing_id): earliest creation, purchase and removal; min-aggregates fold across days."""
     is_c = F.col("kind") == "created"
-    g = events.groupBy("listing_id").agg(
+    return events.groupBy("day", "listing_id").agg(
         F.min(F.when(is_c, F.struct("unix_time", "price", "seller"))).alias("first"),
         F.min(F.when(F.col("kind") == "purchased", F.col("unix_time"))).alias("bought_at"),
         F.min(F.when(F.col("kind") == "removed", F.col("unix_time"))).alias("removed_at"))
+
+
+def listing_state(events: DataFrame) -> DataFrame:
+    """One row per created listing with its state; order-independent, so daily merges are idempotent."""
+    return listing_state_from_partials(listing_partials(events.withColumn("day", F.lit(None).cast("date"))))
+
+
+def listing_state_from_partials(partials: DataFrame) -> DataFrame:
+    g = partials.groupBy("listing_id").agg(
+        F.min("first").alias("first"), F.min("bought_at").alias("bought_at"), F.min("removed_at").alias("removed_at"))
     g = g.where(F.col("first").isNotNull())
     status = F.when(F.col("bought_at").isNotNull(), "purchased").when(F.col("removed_at").isNotNull(), "removed").otherwise("open")
     return g.select(
