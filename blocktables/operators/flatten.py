@@ -28,6 +28,7 @@ def parse_events(raw: DataFrame) -> DataFrame:
     so that later filters on `valid` or `fields` are not pushed under it and the
     JSON is parsed once per row.
     """
+    raw = spread(raw)
     keep = [c for c in raw.columns if c not in ("_arr", "all_fields", "fields", "valid")]
     step = raw.select(*keep, apply_field_rule(raw_fields(parse_payload(F.col("payload")))).alias("all_fields"))
     step = step.select(*keep, "all_fields", merge_repeated(F.col("all_fields")).alias("fields"))
@@ -41,6 +42,19 @@ def parse_events(raw: DataFrame) -> DataFrame:
     )
 
 
+def spread(raw: DataFrame) -> DataFrame:
+    """Spread a batch input over the cluster's parallelism when its scan yields fewer tasks.
+
+    Parsing is the costly step, so a raw log stored as one large row group
+    would otherwise parse on a single core. Inputs already split into at
+    least as many scan tasks, as any large table is, are left untouched.
+    """
+    if raw.isStreaming:
+        return raw
+    n = raw.sparkSession.sparkContext.defaultParallelism
+    return raw.repartition(n) if raw.rdd.getNumPartitions() < n else raw
+
+
 def with_dates(parsed: DataFrame) -> DataFrame:
     """Adds `date` (UTC day of unix_time) and `file_day` (day named by log_file)."""
     return parsed.withColumn("date", date_of_seconds(F.col("unix_time"))).withColumn(
