@@ -245,3 +245,18 @@ def extraction_report(headers: DataFrame, objects: DataFrame, transactions: Data
     out = blocks.join(kept_per_day, "day", "left").withColumn("kept", F.coalesce(F.col("kept"), F.lit(0)).cast("bigint"))
     return out.select("day", "n_blocks", "missing", "undecodable", "no_collections", "no_events", "usable",
                       "events", "kept", (F.col("events") - F.col("kept")).alias("lost"))
+
+
+# Reference SQL (DuckDB, tables as views under their names) for two header reports.
+DAY_HEIGHT_RANGE_SQL = """
+with h as (select height, arg_max(ts, fetched_at) ts, bool_or(sealed) s from block_headers group by height)
+select cast(timezone('UTC', ts) as date) as day, min(height) as first_height, max(height) as last_height,
+       count(*) as n_blocks
+from h where s group by 1"""
+
+MISSING_BLOCKS_SQL = """
+with h as (select height, arg_max(block_id, fetched_at) block_id, arg_max(ts, fetched_at) ts
+           from block_headers group by height),
+o as (select regexp_extract(path, '([0-9a-f]{64})\\.json$', 1) b from block_objects
+      where regexp_matches(path, '/[0-9a-f]{64}\\.json$'))
+select height, block_id, ts from h where block_id not in (select b from o)"""

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from blocktables.jobs import block_reports as B
+from blocktables.operators.extract import DAY_HEIGHT_RANGE_SQL, MISSING_BLOCKS_SQL
 from blocktables.operators.sequence import with_previous, with_sequence
 
 
@@ -26,20 +27,13 @@ def root(data_dir):
 def test_day_height_range_matches_sql(spark, root):
     got = sorted((r["day"].isoformat(), r["first_height"], r["last_height"], r["n_blocks"])
                  for r in B.day_height_range(spark, root).collect())
-    want = duck(root, """
-        with h as (select height, arg_max(ts, fetched_at) ts, bool_or(sealed) s from block_headers group by height)
-        select strftime(cast(timezone('UTC', ts) as date), '%Y-%m-%d'), min(height), max(height), count(*)
-        from h where s group by 1 order by 1""")
+    want = sorted((w[0].isoformat(), w[1], w[2], w[3]) for w in duck(root, DAY_HEIGHT_RANGE_SQL))
     assert got == [tuple(w) for w in want]
 
 
 def test_missing_blocks_match_sql(spark, root):
     got = sorted(r["height"] for r in B.find_missing_blocks(spark, root).collect())
-    want = duck(root, """
-        with h as (select height, arg_max(block_id, fetched_at) b from block_headers group by height),
-        o as (select regexp_extract(path, '([0-9a-f]{64})\\.json$', 1) b from block_objects
-              where regexp_matches(path, '/[0-9a-f]{64}\\.json$'))
-        select height from h where b not in (select b from o) order by 1""")
+    want = sorted(duck(root, MISSING_BLOCKS_SQL))
     assert got == [w[0] for w in want]
 
 
