@@ -20,49 +20,54 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from blocktables.llm.storage import join_stored, stored
-from blocktables.llm.words import slices
+from blocktables.llm.words import find_words, hash_spans, slices
 from blocktables.tables import read_table
 
 DIMENSIONS, BITS = 4, 12
 FEATURES = 256
 _PROJECTION = np.random.default_rng(11).standard_normal((FEATURES, DIMENSIONS)).astype(np.float32)
 #: Words whose tokens a worker remembers.
-REMEMBERED = 300_000
+REMEMBERED = 1_500_000
 
 
 class WordEncoder:
-    """Token ids of texts, for tokenizers that drop white space and never join what it separates."""
+    """Token ids of texts, for tokenizers that drop white space and never join what it separates.
+
+    Each distinct word is tokenized once and then found by its hash, as long as it is remembered.
+    """
 
     def __init__(self, tokenizer: str):
         self.tokenizer = Tokenizer.from_str(tokenizer)
         self._forget()
 
     def _forget(self) -> None:
-        self.known: dict[str, int] = {"": 0}
-        self.tokens, self.ends = [np.zeros(0, np.uint32)], [np.zeros(1, np.int64)]
-
-    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        self.hashes, self.numbers = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        self.tokens, self.ends = np.zeros(0, np.uint32), np.zeros(1, np.int64)
+
+    def _learn(self, hashes: np.ndarray, words: list[str]) -> None:
+        found = [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        self.tokens = np.concatenate([self.tokens, np.fromiter((i for ids in found for i in ids), np.uint32)])
+        hashes = np.concatenate([self.hashes, hashes])
+        numbers = np.concatenate([self.numbers, np.arange(len(found)) + len(self.ends)])
+        self.ends = np.concatenate([self.ends, np.cumsum([len(ids) for ids in found], dtype=np.int64) + self.ends[-1]])
+        order = np.argsort(hashes, kind="stable")
+        self.hashes, self.numbers = hashes[order], numbers[order]
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one array, and each text's offset in it."""
-        if len(self.known) > REMEMBERED:
+        if len(self.hashes) > REMEMBERED:
             self._forget()
-        words = [t.replace("\n", " ").replace("\t", " ").replace("\r", " ").split(" ") for t in texts]
-        new = list({w for own in words for w in own if w not in self.known})
-        for k in range(0, len(new), 20_000):
-            found = [e.ids for e in self.tokenizer.encode_batch(new[k:k + 20_000], add_special_tokens=False)]
-            self.tokens.append(np.fromiter((i for ids in found for i in ids), np.uint32))
-            self.ends.append(np.cumsum([len(ids) for ids in found]) + self.ends[-1][-1])
-        self.known.update(zip(new, range(len(self.known), len(self.known) + len(new))))
-        self.tokens, self.ends = [np.concatenate(self.tokens)], [np.concatenate(self.ends)]
-        ends = self.ends[0]
-        get, numbers = self.known.__getitem__, []
-        for own in words:
-            numbers.extend(map(get, own))
-        numbers = np.array(numbers, np.int64)
-        starts = ends[np.maximum(numbers - 1, 0)]
-        sizes = ends[numbers] - starts
-        after = np.cumsum(sizes)
-        ids = self.tokens[0][np.arange(after[-1] if len(after) else 0) + np.repeat(starts - after + sizes, sizes)]
-        return ids, np.concatenate([[0], after])[np.cumsum([0, *map(len, words)])]
+        data, starts, ends, rows = find_words(texts, fold=False)
+        hashes, first, inverse = np.unique(hash_spans(data, starts, ends), return_index=True, return_inverse=True)
+        new = ~np.isin(hashes, self.hashes, assume_unique=True)
+        if new.any():
+            self._learn(hashes[new], [data[starts[k]:ends[k]].tobytes().decode() for k in first[new]])
+        numbers = self.numbers[np.searchsorted(self.hashes, hashes)][inverse]
+        starts = self.ends[numbers - 1]
+        sizes = self.ends[numbers] - starts
+        after = np.concatenate([[0], np.cumsum(sizes)])
+        ids = self.tokens[np.arange(after[-1]) + np.repeat(starts - after[:-1], sizes)]
+        return ids, after[rows]
 
 
 @lru_cache(1)
@@ -74,8 +79,8 @@ def _encoder(tokenizer: str) -> WordEncoder:
 def _tokenize(shared, end: int):
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(shared.value)
-        for batch in slices(batches, most=1 << 21):
-            ids, offsets = encoder.encode(batch["text"].to_pylist())
+        for batch in slices(batches, most=1 << 22):
+            ids, offsets = encoder.encode(batch["text"])
             rows = np.repeat(np.arange(batch.num_rows), np.diff(offsets))
             vectors = np.bincount(rows * FEATURES + (ids * np.uint32(2654435761) >> np.uint32(24)), minlength=batch.num_rows * FEATURES).reshape(-1, FEATURES)
             points = vectors @ _PROJECTION / np.maximum(np.linalg.norm(vectors, axis=1), 1)[:, None]

@@ -44,10 +44,13 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
-def word_hashes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The 64-bit hash of every word of a text column, and each row's offset among them."""
+def find_words(column: pa.Array, fold: bool = True) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """A text column's bytes, where each word starts and ends in them, and each row's offset among the words.
+
+    With `fold`, the bytes have A-Z lower-cased.
+    """
     data, offsets = text_bytes(column)
-    low = _LOWER[data]
+    low = _LOWER[data] if fold else data
     inside = np.zeros(len(low) + 1, dtype=bool)
     inside[:-1] = _IN_WORD[low]
     before = np.zeros(len(low) + 1, dtype=bool)
@@ -58,7 +61,11 @@ def word_hashes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     after[:-1] = inside[1:]
     after[offsets[1:] - 1] = False
     ends = np.flatnonzero(inside & ~after) + 1
-    rows = np.searchsorted(starts, offsets)
+    return low, starts, ends, np.searchsorted(starts, offsets)
+
+
+def hash_spans(low: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The 64-bit hash of each span of bytes."""
     hashes = np.empty(len(starts), dtype=np.uint64)
     at = 0
     while at < len(starts):
@@ -74,7 +81,13 @@ def word_hashes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         np.cumsum(low[first:ends[to - 1]] * _POWERS[:len(sums) - 1], out=sums[1:])
         hashes[at:to] = (sums[ends[at:to] - first] - sums[starts[at:to] - first]) * _INVERSES[starts[at:to] - first]
         at = to
-    return mix(hashes), rows
+    return mix(hashes)
+
+
+def word_hashes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The 64-bit hash of every word of a text column, and each row's offset among them."""
+    low, starts, ends, rows = find_words(column)
+    return hash_spans(low, starts, ends), rows
 
 
 def shingle_hashes(words: np.ndarray, rows: np.ndarray, width: int = 5) -> tuple[np.ndarray, np.ndarray]:
