@@ -30,6 +30,18 @@ _PROJECTION = np.random.default_rng(11).standard_normal((FEATURES, DIMENSIONS)).
 REMEMBERED = 1_500_000
 
 
+def split_stops(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Make the full stop or comma after an a-z letter a word of its own, as tokenizers do, so that fewer words differ."""
+    last, before = data[ends - 1], data[np.maximum(ends - 2, 0)] | 32
+    cut = (ends - starts > 1) & ((last == ord(".")) | (last == ord(","))) & (before >= ord("a")) & (before <= ord("z"))
+    extra = np.concatenate([[0], np.cumsum(cut)])
+    at = np.arange(len(starts)) + extra[:-1]
+    spans = np.empty((2, len(starts) + extra[-1]), np.int64)
+    spans[:, at] = starts, ends - cut
+    spans[:, at[cut] + 1] = ends[cut] - 1, ends[cut]
+    return data, spans[0], spans[1], rows + extra[rows]
+
+
 class WordEncoder:
     """Token ids of texts, for tokenizers that drop white space and never join what it separates.
 
@@ -57,7 +69,7 @@ class WordEncoder:
         """The ids of all texts in one array, and each text's offset in it."""
         if len(self.hashes) > REMEMBERED:
             self._forget()
-        data, starts, ends, rows = find_words(texts, fold=False)
+        data, starts, ends, rows = split_stops(*find_words(texts, fold=False))
         hashes, first, inverse = np.unique(hash_spans(data, starts, ends), return_index=True, return_inverse=True)
         new = ~np.isin(hashes, self.hashes, assume_unique=True)
         if new.any():
