@@ -22,7 +22,19 @@ FIELDS_TYPE = "array<struct<name:string,type:string,value:string>>"
 
 def parse_payload(payload: Column) -> Column:
     """Variant of the payload text; NULL for non-JSON text or duplicate keys."""
-    return F.try_parse_json(payload)
+    return parse_whole_json(payload)
+
+
+def parse_whole_json(text: Column) -> Column:
+    """Variant of a text that is one JSON value from end to end; NULL for any other text.
+
+    The parser stops after the first value, so the text is read as the first item of a list that
+    must have just one more, the number 7.
+    """
+    items = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), text, F.lit(",7]"))), "$", "array<variant>")
+    # A filter over one element tests the list and returns it, while the text is parsed once.
+    whole = F.filter(F.array(items), lambda i: (F.size(i) == 2) & (F.try_variant_get(F.get(i, F.lit(1)), "$", "int") == 7))
+    return F.get(F.get(whole, F.lit(0)), F.lit(0))
 
 
 def raw_fields(variant: Column) -> Column:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -40,7 +41,7 @@ def parse_day(day: str | dt.date) -> dt.date:
     """A `yyyy-MM-dd` date; anything else raises ValueError."""
     if isinstance(day, dt.date):
         return day
-    if not isinstance(day, str) or len(day) != 10:
+    if not isinstance(day, str) or not re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2}", day):
         raise ValueError(f"not a yyyy-MM-dd date: {day!r}")
     return dt.date.fromisoformat(day)
 

@@ -99,12 +99,12 @@ def fits_sql(value: str, stype: str) -> str:
     parts = [f"WHEN {stype} IN ('string') THEN true"]
     for t in _INTEGRAL:
         parts.append(
-            f"WHEN {stype} = '{t}' THEN ({value} RLIKE '^[+-]?[0-9]+$' AND try_cast({value} AS {t}) IS NOT NULL)"
+            f"WHEN {stype} = '{t}' THEN ({value} RLIKE '^[+-]?[0-9]+\\\\z' AND try_cast({value} AS {t}) IS NOT NULL)"
         )
     for t, scale in _DECIMAL_SCALES.items():
         frac = "" if scale == 0 else f"(\\\\.[0-9]{{1,{scale}}})?"
         parts.append(
-            f"WHEN {stype} = '{t}' THEN ({value} RLIKE '^[+-]?[0-9]+{frac}$' AND try_cast({value} AS {t}) IS NOT NULL)"
+            f"WHEN {stype} = '{t}' THEN ({value} RLIKE '^[+-]?[0-9]+{frac}\\\\z' AND try_cast({value} AS {t}) IS NOT NULL)"
         )
     return "(CASE " + " ".join(parts) + " ELSE true END)"
 
@@ -120,9 +120,9 @@ def _fits(value: Column, stype: str) -> Column:
     if stype == "string":
         return F.lit(True)
     if stype in _INTEGRAL:
-        return value.rlike(r"^[+-]?[0-9]+$") & value.try_cast(stype).isNotNull()
+        return value.rlike(r"^[+-]?[0-9]+\z") & value.try_cast(stype).isNotNull()
     scale = _DECIMAL_SCALES.get(stype)
     if scale is None:
         return value.try_cast(stype).isNotNull()
     frac = "" if scale == 0 else r"(\.[0-9]{1,%d})?" % scale
-    return value.rlike(r"^[+-]?[0-9]+" + frac + "$") & value.try_cast(stype).isNotNull()
+    return value.rlike(r"^[+-]?[0-9]+" + frac + r"\z") & value.try_cast(stype).isNotNull()

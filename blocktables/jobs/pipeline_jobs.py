@@ -64,7 +64,7 @@ def export_type_files(spark: SparkSession, root: str, day: str | None = None) ->
     days = [day] if day else data_days(spark, root)
     b.flatten(days)
     b.export(days, b._registry(max(data_days(spark, root))))
-    return b._read_days(f"{b.out}/export", days, fmt="text").select("export_name", F.col("value").alias("line"))
+    return b._read_days(f"{b.out}/export", days, "value string, export_name string, log_file string", "text").select("export_name", F.col("value").alias("line"))
 
 
 def load_typed_event_tables(spark: SparkSession, root: str, day: str | None = None) -> DataFrame:

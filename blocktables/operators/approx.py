@@ -75,8 +75,9 @@ def sample_events_per_type(loaded: DataFrame, k: int = 5, seed: int = 17) -> Dat
     among them are the sample. A type with too few survivors (vanishingly
     rare) is redone with no threshold, so the sample is always exact.
     """
-    rows = loaded.select("event_type", "block_id", "tx_id", "unix_time", "payload").withColumn("_key", F.rand(seed))
-    # rand(seed) is recomputed identically for the same input splits, so rows need no materialising.
+    rows = loaded.select("event_type", "block_id", "tx_id", "unix_time", "payload")
+    # The key depends on the row alone, so the sample doesn't change with the partitions; exact copies share it.
+    rows = rows.withColumn("_key", (F.pmod(F.xxhash64(*rows.columns, F.lit(seed)), F.lit(1 << 52)) / F.lit(float(1 << 52))))
     counts = checkpointed(rows.groupBy("event_type").agg(F.count(F.lit(1)).alias("_n")))
     limits = counts.withColumn("_cut", F.least(F.lit(1.0), F.lit(3.0 * (k + 10)) / F.col("_n")))
     cand = join_lookup(rows, limits, "event_type", "inner").where(F.col("_key") < F.col("_cut"))
@@ -87,6 +88,6 @@ def sample_events_per_type(loaded: DataFrame, k: int = 5, seed: int = 17) -> Dat
         redo = join_lookup(rows, checkpointed(short), "event_type", "inner")
         cand = cand.join(checkpointed(short), "event_type", "left_anti").unionByName(
             redo.withColumn("_n", F.lit(None).cast("long")).withColumn("_cut", F.lit(1.0)))
-    w = Window.partitionBy("event_type").orderBy("_key")
+    w = Window.partitionBy("event_type").orderBy("_key", "tx_id", "unix_time", "payload")
     return cand.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= k).select(
         "event_type", "block_id", "tx_id", "unix_time", "payload")

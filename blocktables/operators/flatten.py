@@ -10,12 +10,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blocktables.functions.payload import apply_field_rule, field_value, merge_repeated, parse_payload, raw_fields
+from blocktables.functions.payload import FIELDS_TYPE, apply_field_rule, field_value, merge_repeated, parse_payload, raw_fields
 from blocktables.functions.time import date_of_seconds, day_of_log_file
 
 ENVELOPE = ["block_id", "tx_id", "proposer", "payer", "authorizers", "unix_time", "event_type"]
 RAW_COLUMNS = ENVELOPE + ["payload"]
 FLAT_COLUMNS = ["date", "unix_time", "block_id", "tx_id", "proposer", "payer", "authorizers", "event_type", "fields"]
+#: Schema of stored flattened rows.
+FLAT_SCHEMA = ("date date, unix_time bigint, block_id string, tx_id string, proposer string, payer string, authorizers string, "
+               f"fields {FIELDS_TYPE}, event_type string, log_file string")
 
 
 def parse_events(raw: DataFrame) -> DataFrame:

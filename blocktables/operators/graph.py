@@ -8,7 +8,9 @@ their lineage through the shared checkpoint folder every few rounds.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import itertools
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blocktables.functions.payload import field_value
@@ -33,7 +35,7 @@ def coin_transfer_edges(loaded: DataFrame) -> DataFrame:
     pairs = w.join(d, ["tx_id", "amt"]).withColumn("n", F.col("nw") * F.col("nd"))
     return pairs.groupBy("src", "dst").agg(
         F.sum("n").cast("bigint").alias("n_transfers"),
-        F.sum(F.col("amt").cast(AMOUNT) * F.col("n")).cast(AMOUNT).alias("total"))
+        F.sum(F.col("amt") * F.col("n").cast("decimal(17,0)")).cast(AMOUNT).alias("total"))
 
 
 def graph_edges(edges: DataFrame) -> DataFrame:
@@ -70,6 +72,8 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
         cur = small
         if changed == 0:
             break
+    else:
+        raise RuntimeError(f"components still change after {max_rounds} rounds")
     centre = cur.groupBy("v").agg(F.min("u").alias("c"))
     labels = nodes.join(centre, "v", "left").select(
         F.col("v").alias("address"), F.least(F.coalesce(F.col("c"), F.col("v")), F.col("v")).alias("component"))
@@ -77,13 +81,13 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     return labels.join(sizes, "component").select("address", "component", "size")
 
 
-def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_rounds: int = 500,
+def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-8, max_rounds: int = 500,
              check_every: int = 5) -> DataFrame:
     """(address, rank): PageRank over weighted directed edges; ranks sum to 1.
 
     Power iteration: rank(v) = (1 - d) / N + d * (sum of rank(u) w(u,v) / W(u)
     over in-edges + dangling mass / N), until the largest change is below
-    `tol` (checked every `check_every` rounds). Each round is a join of the
+    `tol` times the mean rank 1 / N (checked every `check_every` rounds). Each round is a join of the
     edge list with the rank table and a group-by on the destination; the new
     rank table is checkpointed every round, since each round reads the previous
     one twice and an unbroken lineage would grow exponentially.
@@ -112,12 +116,14 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_ro
         rank = new.drop("old")
         if i % check_every == 0:
             delta = new.agg(F.max(F.abs(F.col("rank") - F.col("old")))).first()[0]
-            if delta is not None and delta < tol:
+            if delta is not None and delta * n < tol:
                 break
+    else:
+        raise RuntimeError(f"ranks still change after {max_rounds} rounds")
     return rank.select("address", "rank")
 
 
-def reach_from(edges: DataFrame, source: str, max_hops: int = 10_000) -> DataFrame:
+def reach_from(edges: DataFrame, source: str) -> DataFrame:
     """(address, hops): least number of directed edges from `source` to every node it reaches."""
     e = checkpointed(graph_edges(edges).select("src", "dst").distinct())
     spark = edges.sparkSession
@@ -125,7 +131,7 @@ def reach_from(edges: DataFrame, source: str, max_hops: int = 10_000) -> DataFra
         return spark.createDataFrame([], "address string, hops int")
     visited = checkpointed(spark.createDataFrame([(source, 0)], "address string, hops int"))
     frontier = visited
-    for hop in range(1, max_hops + 1):
+    for hop in itertools.count(1):
         nxt = frontier.join(e, frontier["address"] == e["src"]).select(F.col("dst").alias("address")).distinct()
         nxt = nxt.join(visited, "address", "left_anti").withColumn("hops", F.lit(hop))
         nxt = checkpointed(nxt)

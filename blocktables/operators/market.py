@@ -56,12 +56,13 @@ def purchases_priced_asof(loaded: DataFrame, pair: str = "COIN/USD") -> DataFram
 def exact_product(price: Column, rate: Column) -> Column:
     """price x rate rounded half up to 8 decimals, NULL if either is NULL.
 
-    decimal(18,8) x decimal(19,8) multiplies without precision loss; prices of
-    ten billion or more fall back to Spark's default decimal arithmetic.
+    Whole units and the fraction are multiplied apart, so that neither product
+    has more digits than a decimal holds and only the fraction's is rounded.
     """
-    exact = price.try_cast("decimal(18,8)") * rate.cast("decimal(19,8)")
-    wide = price * rate
-    return F.round(F.coalesce(exact, wide), 8).cast("decimal(38,8)")
+    rate = rate.cast("decimal(19,8)")
+    whole = F.floor(price).cast("decimal(18,0)")
+    part = (price - whole).cast("decimal(9,8)")
+    return ((whole * rate).cast("decimal(37,8)") + F.round(part * rate, 8).cast("decimal(37,8)")).cast("decimal(38,8)")
 
 
 def collectible_deposits(loaded: DataFrame) -> DataFrame:

@@ -7,10 +7,10 @@ marker per (day, stage). A stopped run resumes at the first incomplete stage
 of each day; a completed day is skipped. Layout under `out`:
 
     raw/log_file=<D>.tsv/            extracted raw log, headerless TSV
-    flat/<D>/event_type=<T>/         flattened rows, Parquet
+    flat/log_file=<D>.tsv/event_type=<T>/      flattened rows, Parquet
     rejects/log_file=<D>.tsv/        quarantine of rejected rows
     tables/                          typed tables of database `database`
-    export/<D>/export_name=<E>/      per-type unquoted TSV lines
+    export/log_file=<D>.tsv/export_name=<E>/   per-type unquoted TSV lines
     ddl/<D>/                         create-table statements, one per line
     manifest/                        datasets to publish, one row per type
     archive/log_file=<D>.tsv/        compressed copy of the raw day file
@@ -20,6 +20,7 @@ of each day; a completed day is skipped. Layout under `out`:
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,13 +29,13 @@ from pyspark.sql.utils import AnalysisException
 from blocktables.functions.time import date_of_seconds, day_of_log_file, log_file_name, parse_day
 from blocktables.operators.checks import with_reasons
 from blocktables.operators.extract import extract_raw_log
-from blocktables.operators.flatten import FLAT_COLUMNS, flattened, parse_events
+from blocktables.operators.flatten import FLAT_COLUMNS, FLAT_SCHEMA, flattened, parse_events
 from blocktables.operators.registry import build_create_table_ddl, dataset_manifest, infer_event_schemas
 from blocktables.operators.common import checkpointed
 from blocktables.sinks.files import archive_days, export_lines, write_ddl_script
 from blocktables.sinks.tables import load_event_tables
 from blocktables.sources.raw_log import raw_line
-from blocktables.tables import block_headers, block_objects, block_transactions, raw_event_log
+from blocktables.tables import block_headers, block_objects, block_transactions, raw_event_log, scratch_dir
 
 STAGES = [
     "extract_day_raw_log", "flatten_day_by_type", "check_event_rows", "load_typed_event_tables",
@@ -89,24 +90,21 @@ class DailyBatch:
 
     def _write_days(self, df: DataFrame, path: str, days: list[str], fmt: str = "parquet",
                     by: list[str] | None = None) -> None:
-        """Write rows partitioned by log_file (and `by`), replacing each pending day's earlier output.
+        """Write each day's rows to its own folder, split by `by`, in place of all that the folder held.
 
-        A single day replaces its whole folder, so a type that vanished leaves
-        nothing stale; a range replaces the partitions it writes in one job.
+        So a type that vanished leaves nothing stale, and a day without rows gets an empty folder. Days are
+        written side by side; each reads its own rows only.
         """
-        by = by or []
-        if len(days) == 1:
-            w = df.drop("log_file").write.mode("overwrite")
-            w = w.partitionBy(*by) if by else w
-            getattr(w, fmt)(f"{path}/log_file={log_file_name(days[0])}")
-        else:
-            w = df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("log_file", *by)
-            getattr(w, fmt)(path)
-
-    def _read_days(self, path: str, days: list[str], fmt: str = "parquet") -> DataFrame:
-        paths = [f"{path}/log_file={log_file_name(d)}" for d in days]
-        reader = self.spark.read.option("basePath", path)
-        return reader.text(paths) if fmt == "text" else getattr(reader, fmt)(*paths)
+        def write(day: str) -> None:
+            w = df.where(F.col("log_file") == log_file_name(day)).drop("log_file").write.mode("overwrite")
+            getattr(w.partitionBy(*by) if by else w, fmt)(f"{path}/log_file={log_file_name(day)}")
+
+        with ThreadPoolExecutor(max_workers=8) as pool:
+            list(pool.map(write, days))
+
+    def _read_days(self, path: str, days: list[str], schema: str, fmt: str = "parquet") -> DataFrame:
+        """What the days' folders hold. The schema is given, since an empty day's folder shows none."""
+        return self.spark.read.schema(schema).option("basePath", path).format(fmt).load([f"{path}/log_file={log_file_name(d)}" for d in days])
 
     # -- stages ---------------------------------------------------------------
     def extract(self, days: list[str]) -> dict[str, int]:
@@ -125,7 +123,7 @@ class DailyBatch:
         return self._counts_by_file(self._flat(days), days)
 
     def _flat(self, days: list[str]) -> DataFrame:
-        return self._read_days(f"{self.out}/flat", days)
+        return self._read_days(f"{self.out}/flat", days, FLAT_SCHEMA)
 
     def check(self, days: list[str], registry: DataFrame) -> dict[str, int]:
         checked = with_reasons(parse_events(self._raw_days(days)), registry)
@@ -142,13 +140,11 @@ class DailyBatch:
         return flattened(ok)
 
     def load(self, days: list[str], registry: DataFrame) -> dict[str, int]:
-        rows = checkpointed(self.loaded(days, registry))
-        location = f"{self.out}/tables"
-        if len(days) == 1:
-            report = load_event_tables(rows, registry, self.database, location, day=days[0])
-        else:
-            report = load_event_tables(rows, registry, self.database, location, dynamic=True)
-        report = checkpointed(report)
+        accepted = scratch_dir(self.spark, "accepted")
+        rows = self.loaded(days, registry)
+        rows.write.partitionBy("event_type").parquet(accepted)
+        rows = self.spark.read.schema(rows.schema).parquet(accepted)
+        report = checkpointed(load_event_tables(rows, registry, self.database, f"{self.out}/tables", days=days))
         got = {str(r["date"]): r["n"] for r in report.groupBy("date").agg(F.count(F.lit(1)).alias("n")).collect()}
         self.last_load_report = report
         return {d: int(got.get(d, 0)) for d in days}

@@ -68,15 +68,21 @@ def typed_rows(flat: DataFrame, columns: list[tuple[str, str, str]], existing_ty
     return flat.select(*env, *fields)
 
 
+def types_by_table(event_types) -> dict[str, list[str]]:
+    """Event types by the lower-case name of their table."""
+    found: dict[str, list[str]] = {}
+    for event_type in sorted(event_types):
+        found.setdefault(table_name_py(event_type).lower(), []).append(event_type)
+    return found
+
+
 def load_event_tables(loaded_flat: DataFrame, registry: DataFrame, database: str, location: str,
-                      day: str | None = None, parallelism: int = 8, dynamic: bool = False) -> DataFrame:
+                      days: list[str], parallelism: int = 8) -> DataFrame:
     """Load loaded events into their typed tables and report (table_name, date, n_rows, n_values).
 
-    With `day`, only that day's rows are loaded and partition Date=day is
-    replaced in every event table, also where the day has no rows. With
-    `dynamic`, each table's partitions for the days present in the rows are
-    replaced (one job per table for a whole range of days). Otherwise the
-    tables are replaced whole.
+    The partitions of `days` are replaced in every event table, also where a
+    day has no rows; rows of other days are left out. Nothing is written if two
+    event types would share a table, as the catalog ignores case.
     `loaded_flat` should read from materialised flattened output partitioned
     by event type, so each table's insert reads only its type. Types load
     concurrently on `parallelism` threads, one Spark job each.
@@ -87,7 +93,10 @@ def load_event_tables(loaded_flat: DataFrame, registry: DataFrame, database: str
     by_type: dict[str, list[dict]] = {}
     for r in reg_rows:
         by_type.setdefault(r["event_type"], []).append(r)
-    rows = loaded_flat if day is None else loaded_flat.where(F.col("date") == F.lit(day).cast("date"))
+    shared = [names for names in types_by_table(by_type).values() if len(names) > 1]
+    if shared:
+        raise ValueError(f"event types that would share a table: {shared}")
+    rows = loaded_flat.where(F.col("date").cast("string").isin(days))
 
     def load(event_type: str) -> None:
         table = table_name_py(event_type)
@@ -98,19 +107,21 @@ def load_event_tables(loaded_flat: DataFrame, registry: DataFrame, database: str
         have = {c.lower() for c in typed.columns}
         out = typed.select(*[F.col(c) if c.lower() in have else F.lit(None).cast(schema[c.lower()]).alias(c)
                              for c in order])
-        out.createOrReplaceTempView(f"_load_{abs(hash(event_type))}")
         target = f"{_q(database)}.{_q(table)}"
-        data_cols = ", ".join(_q(c) for c in order if c != "Date")
-        if dynamic:
-            out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").insertInto(target)
-        elif day is None:
-            spark.sql(f"INSERT OVERWRITE TABLE {target} SELECT * FROM _load_{abs(hash(event_type))}")
-        else:
-            spark.sql(f"INSERT OVERWRITE TABLE {target} PARTITION (`Date` = DATE'{day}') "
-                      f"SELECT {data_cols} FROM _load_{abs(hash(event_type))}")
-
-    with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        list(pool.map(load, sorted(by_type)))
+        out.write.mode("overwrite").insertInto(target)
+        filled = {str(r["Date"]) for r in out.select("Date").distinct().collect()}
+        held = {r[0].split("=", 1)[1] for r in spark.sql(f"SHOW PARTITIONS {target}").collect()}
+        for day in (set(days) & held) - filled:
+            spark.sql(f"ALTER TABLE {target} DROP IF EXISTS PARTITION (`Date` = DATE'{day}')")
+
+    # Inserts follow the session's mode, whatever their own options say.
+    mode = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        with ThreadPoolExecutor(max_workers=parallelism) as pool:
+            list(pool.map(load, sorted(by_type)))
+    finally:
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", mode)
 
     counted = rows.select(
         F.replace(F.col("event_type"), F.lit("."), F.lit("_")).alias("table_name"), "date",

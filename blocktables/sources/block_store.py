@@ -14,6 +14,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from blocktables.functions.payload import parse_whole_json
+
 BLOCK_OBJECT_NAME = r"^[0-9a-f]{64}\.json$"
 EVENTS_TYPE = "array<struct<event_index:int,tx_id:string,type:string,payload:string>>"
 
@@ -55,7 +57,7 @@ def json_record(content: Column) -> Column:
     and payload. event_index is the 0-based array position.
     """
     text = F.try_validate_utf8(content.cast("string"))
-    v = F.try_parse_json(text)
+    v = parse_whole_json(text)
     ts = F.try_variant_get(v, "$.timestamp", "string").try_cast("timestamp")
     items = F.try_variant_get(v, "$.events", "array<variant>")
     items_ok = F.forall(items, lambda e: _is_text(e, "$.tx_id") & _is_text(e, "$.type") & _is_text(e, "$.payload"))

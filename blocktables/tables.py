@@ -43,12 +43,15 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder.
 
     Read from the session (`spark.checkpoint.dir` or the context's checkpoint
-    directory). Only when neither is set, as in a local run or a test, a fresh
-    folder is created and registered as the checkpoint directory.
+    directory). Where neither is set, a local run gets a fresh folder, which is
+    registered as the checkpoint directory; a cluster has no folder to fall
+    back on that all its machines share, so there it is an error.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not current:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         current = tempfile.mkdtemp(prefix="blocktables-")
         sc.setCheckpointDir(current)
         current = sc.getCheckpointDir() or current

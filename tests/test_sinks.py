@@ -45,8 +45,8 @@ def test_typed_tables_replace_a_day(spark):
     reg = registry_of(parsed)
     flat = flattened(parsed)
     loc = tempfile.mkdtemp(prefix="tables-")
-    load_event_tables(flat, reg, "bt_test", loc, dynamic=True).collect()
-    load_event_tables(flat, reg, "bt_test", loc, day="2026-03-01").collect()
+    load_event_tables(flat, reg, "bt_test", loc, days=["2026-03-01", "2026-03-02"]).collect()
+    load_event_tables(flat, reg, "bt_test", loc, days=["2026-03-01"]).collect()
     t = spark.table("bt_test.A_01_T_E")
     assert t.count() == 2
     assert dict(t.dtypes)["n"] == "smallint"
