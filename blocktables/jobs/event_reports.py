@@ -1,7 +1,7 @@
 """Jobs over the raw event log: each takes (spark, tables folder) and returns a DataFrame.
 
-The raw log is parsed once per job; the schema registry is inferred over the
-whole log and materialised before it is joined back for the row checks.
+Reports on a few event types read and parse only their rows. The schema registry
+is materialised before it is joined back for the row checks.
 """
 
 from __future__ import annotations
@@ -23,15 +23,19 @@ from blocktables.operators.flatten import flattened, parse_events
 from blocktables.tables import raw_event_log
 
 
-def loaded(spark: SparkSession, root: str) -> DataFrame:
-    """Loaded events of the tables folder's raw log."""
-    parsed = parse_events(raw_event_log(spark, root))
+def loaded(spark: SparkSession, root: str, *types: str) -> DataFrame:
+    """Loaded events of the tables folder's raw log: all of them, or those of the given event types.
+
+    A type's columns are resolved from its own rows alone, so the rows of other types need not be parsed.
+    """
+    raw = raw_event_log(spark, root)
+    parsed = parse_events(raw.where(F.col("event_type").isin(*types)) if types else raw)
     return loaded_from_parsed(parsed, registry_of(parsed))
 
 
 def daily_purchase_volume(spark: SparkSession, root: str) -> DataFrame:
     """Daily count and exact total price of marketplace purchases."""
-    return A.daily_purchase_volume(loaded(spark, root))
+    return A.daily_purchase_volume(loaded(spark, root, A.MARKET_PURCHASED))
 
 
 def daily_event_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -56,12 +60,12 @@ def contract_activity_daily(spark: SparkSession, root: str) -> DataFrame:
 
 def coin_movements_daily(spark: SparkSession, root: str) -> DataFrame:
     """Daily coin deposits, withdrawals and mints, counted and summed exactly."""
-    return A.coin_movements_daily(loaded(spark, root))
+    return A.coin_movements_daily(loaded(spark, root, A.COIN_DEPOSITED, A.COIN_WITHDRAWN, A.COIN_MINTED))
 
 
 def account_net_coin_change(spark: SparkSession, root: str) -> DataFrame:
     """Per payload address: coin received, sent and net."""
-    return A.account_net_coin_change(loaded(spark, root))
+    return A.account_net_coin_change(loaded(spark, root, A.COIN_DEPOSITED, A.COIN_WITHDRAWN))
 
 
 def top_payers(spark: SparkSession, root: str) -> DataFrame:
@@ -76,7 +80,7 @@ def top_event_types(spark: SparkSession, root: str) -> DataFrame:
 
 def new_accounts_daily(spark: SparkSession, root: str) -> DataFrame:
     """Accounts created per day."""
-    return A.new_accounts_daily(loaded(spark, root))
+    return A.new_accounts_daily(loaded(spark, root, A.ACCOUNT_CREATED))
 
 
 def transaction_event_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -89,19 +93,14 @@ def daily_active_accounts(spark: SparkSession, root: str) -> DataFrame:
     return A.daily_active_accounts(loaded(spark, root))
 
 
-def account_first_seen(spark: SparkSession, root: str) -> DataFrame:
-    """Per envelope account: first and last time seen, active days and transactions."""
-    return A.account_first_seen(loaded(spark, root))
-
-
 def staking_rewards_by_node(spark: SparkSession, root: str) -> DataFrame:
     """Staking rewards per node: count, exact total, delegators and span."""
-    return A.staking_rewards_by_node(loaded(spark, root))
+    return A.staking_rewards_by_node(loaded(spark, root, A.STAKING_REWARD_PAID))
 
 
 def oracle_price_daily_ohlc(spark: SparkSession, root: str) -> DataFrame:
     """Daily open, high, low and close per oracle price pair."""
-    return A.oracle_price_daily_ohlc(loaded(spark, root))
+    return A.oracle_price_daily_ohlc(loaded(spark, root, A.ORACLE_PRICE_UPDATED))
 
 
 def account_activity_sessions(spark: SparkSession, root: str) -> DataFrame:
@@ -206,17 +205,12 @@ def event_search_by_address(spark: SparkSession, root: str, address: str = SERVI
 
 def purchases_priced_asof(spark: SparkSession, root: str) -> DataFrame:
     """Each purchase valued at the latest COIN/USD quote at or before it."""
-    return M.purchases_priced_asof(loaded(spark, root))
+    return M.purchases_priced_asof(loaded(spark, root, A.MARKET_PURCHASED, A.ORACLE_PRICE_UPDATED))
 
 
 def collectible_holding_periods(spark: SparkSession, root: str) -> DataFrame:
     """Who held each collectible from when until the next deposit."""
-    return M.collectible_holding_periods(loaded(spark, root))
-
-
-def open_listings_state(spark: SparkSession, root: str) -> DataFrame:
-    """Marketplace listings with their state."""
-    return M.open_listings_state(loaded(spark, root))
+    return M.collectible_holding_periods(loaded(spark, root, A.COLLECTIBLE_DEPOSIT))
 
 
 def daily_active_accounts_approx(spark: SparkSession, root: str) -> DataFrame:
@@ -231,7 +225,7 @@ def distinct_tx_per_type_approx(spark: SparkSession, root: str) -> DataFrame:
 
 def coin_amount_quantiles_approx(spark: SparkSession, root: str) -> DataFrame:
     """Approximate quantiles of deposit and withdrawal amounts."""
-    return AP.coin_amount_quantiles_approx(loaded(spark, root))
+    return AP.coin_amount_quantiles_approx(loaded(spark, root, A.COIN_DEPOSITED, A.COIN_WITHDRAWN))
 
 
 def heavy_hitter_payers_approx(spark: SparkSession, root: str) -> DataFrame:
@@ -246,19 +240,19 @@ def sample_events_per_type(spark: SparkSession, root: str) -> DataFrame:
 
 def coin_transfer_edges(spark: SparkSession, root: str) -> DataFrame:
     """Sender-to-receiver coin transfer edges."""
-    return G.coin_transfer_edges(loaded(spark, root))
+    return G.coin_transfer_edges(loaded(spark, root, A.COIN_DEPOSITED, A.COIN_WITHDRAWN))
 
 
 def transfer_components(spark: SparkSession, root: str) -> DataFrame:
     """Connected components of the transfer graph."""
-    return G.connected_components(checkpointed(G.coin_transfer_edges(loaded(spark, root))))
+    return G.connected_components(checkpointed(G.coin_transfer_edges(loaded(spark, root, A.COIN_DEPOSITED, A.COIN_WITHDRAWN))))
 
 
 def account_rank(spark: SparkSession, root: str) -> DataFrame:
     """PageRank of accounts over the transfer graph."""
-    return G.pagerank(checkpointed(G.coin_transfer_edges(loaded(spark, root))))
+    return G.pagerank(checkpointed(G.coin_transfer_edges(loaded(spark, root, A.COIN_DEPOSITED, A.COIN_WITHDRAWN))))
 
 
 def reach_from_account(spark: SparkSession, root: str, source: str = SERVICE_ACCOUNT.lower()) -> DataFrame:
     """Transfer hops from the service account."""
-    return G.reach_from(checkpointed(G.coin_transfer_edges(loaded(spark, root))), source)
+    return G.reach_from(checkpointed(G.coin_transfer_edges(loaded(spark, root, A.COIN_DEPOSITED, A.COIN_WITHDRAWN))), source)

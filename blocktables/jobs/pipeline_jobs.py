@@ -34,7 +34,7 @@ def extract_day_raw_log(spark: SparkSession, root: str, day: str | None = None)
     b = _batch(spark, root, "extract")
     days = [day] if day else sorted({r["day"].isoformat() for r in _sealed_days(spark, root)})
     b.extract(days)
-    return _extracted(spark, root, days)
+    return b.last_extracted
 
 
 def _sealed_days(spark, root):
@@ -43,13 +43,6 @@ def _sealed_days(spark, root):
     return sealed_blocks(block_headers(spark, root)).select("day").distinct().collect()
 
 
-def _extracted(spark, root, days):
-    from blocktables.operators.extract import extract_raw_log
-    from blocktables.tables import block_headers, block_objects, block_transactions
-    return extract_raw_log(block_headers(spark, root), block_objects(spark, root), block_transactions(spark, root),
-                           days=days).drop("day")
-
-
 def flatten_day_by_type(spark: SparkSession, root: str, day: str | None = None) -> DataFrame:
     """Flatten day files into per-type folders; returns the rows read back from them."""
     b = _batch(spark, root, "flatten")

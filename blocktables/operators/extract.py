@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from blocktables.functions.time import date_of_timestamp, epoch_seconds
+from blocktables.operators.common import checkpointed, join_lookup
 from blocktables.operators.sequence import with_previous, with_sequence
-from blocktables.sources.block_store import decode_block_records, list_block_objects
+from blocktables.sources.block_store import block_id_of, decode_block_records, list_block_objects
 
 HEADER_COLUMNS = ["height", "block_id", "ts", "n_collections", "sealed", "fetched_at"]
 TX_COLUMNS = ["height", "event_index", "tx_id", "proposer", "payer", "authorizers"]
@@ -75,6 +76,13 @@ def block_time_gaps(headers: DataFrame) -> DataFrame:
         (F.col("height") - F.col("prev_height")).alias("height_step"))
 
 
+def objects_of_days(headers: DataFrame, objects: DataFrame, days: list) -> DataFrame:
+    """The stored objects of the days' sealed blocks, chosen by name before any content is decoded."""
+    wanted = sealed_blocks(headers).where(F.col("day").isin([F.lit(str(d)).cast("date") for d in days])).select("block_id")
+    named = objects.withColumn("block_id", block_id_of(F.col("path")))
+    return join_lookup(named, checkpointed(wanted), "block_id", "left_semi").select(*objects.columns)
+
+
 def join_block_records(headers: DataFrame, objects: DataFrame) -> DataFrame:
     """Each latest header that has a stored object, with its decode outcome."""
     rec = decode_block_records(objects)
@@ -93,8 +101,6 @@ def find_missing_blocks(headers: DataFrame, objects: DataFrame) -> DataFrame:
 
 def find_orphan_objects(headers: DataFrame, objects: DataFrame) -> DataFrame:
     """Leftover files (not block objects) and objects of blocks absent from the headers."""
-    from blocktables.sources.block_store import block_id_of
-
     named = objects.select("path", "size_bytes", block_id_of(F.col("path")).alias("block_id"))
     known = headers.select("block_id").distinct()
     leftovers = named.where(F.col("block_id").isNull()).select("path", F.lit("leftover").alias("kind"), "size_bytes")
@@ -205,6 +211,8 @@ def extract_raw_log(headers: DataFrame, objects: DataFrame, transactions: DataFr
     """
     if on_missing_tx not in ("truncate", "drop"):
         raise ValueError(f"on_missing_tx must be 'truncate' or 'drop', not {on_missing_tx!r}")
+    if days is not None:
+        objects = objects_of_days(headers, objects, days)
     joined = join_block_records(headers, objects).where("ever_sealed").withColumn(
         "day", date_of_timestamp(F.col("ts")))
     if days is not None:

@@ -22,7 +22,8 @@ from blocktables.operators.flatten import merged_field_rows
 REGISTRY_COLUMNS = ["event_type", "field_name", "pos", "column_name", "type_tag", "ddl_type", "spark_type"]
 
 
-def _field_stats(flat: DataFrame) -> DataFrame:
+def field_stats(flat: DataFrame) -> DataFrame:
+    """Per event type and field what its column is resolved from: the least index and the earliest known tag."""
     rows = merged_field_rows(flat)
     known = F.when(F.col("tag") != F.lit("None"), F.struct(
         F.col("unix_time").isNull().alias("no_time"), F.col("unix_time").alias("t"), F.col("tag").alias("tag")))
@@ -32,7 +33,8 @@ def _field_stats(flat: DataFrame) -> DataFrame:
     )
 
 
-def _resolve(stats: DataFrame, pos_offset=None) -> DataFrame:
+def resolve_columns(stats: DataFrame, pos_offset=None) -> DataFrame:
+    """The registry rows that field statistics give."""
     w = Window.partitionBy("event_type").orderBy("first_idx", "field_name")
     pos = F.row_number().over(w)
     if pos_offset is not None:
@@ -45,9 +47,14 @@ def _resolve(stats: DataFrame, pos_offset=None) -> DataFrame:
     )
 
 
+def merge_field_stats(stats: DataFrame) -> DataFrame:
+    """Fold statistics of several parts of a log into those of all; the order of the parts makes no difference."""
+    return stats.groupBy("event_type", "field_name").agg(F.min("first_idx").alias("first_idx"), F.min("earliest").alias("earliest"))
+
+
 def infer_event_schemas(flat: DataFrame) -> DataFrame:
     """Registry rows (event_type, field_name, pos, column_name, type_tag, ddl_type, spark_type)."""
-    return _resolve(_field_stats(flat))
+    return resolve_columns(field_stats(flat))
 
 
 def merge_registry_day(stored: DataFrame, day_flat: DataFrame) -> DataFrame:
@@ -58,12 +65,12 @@ def merge_registry_day(stored: DataFrame, day_flat: DataFrame) -> DataFrame:
     type's greatest stored pos, ranked by (least index that day, name).
     """
     stored = stored.select(*REGISTRY_COLUMNS)
-    day_stats = _field_stats(day_flat)
+    day_stats = field_stats(day_flat)
     new_stats = day_stats.join(stored.select("event_type", "field_name"), ["event_type", "field_name"], "left_anti")
     max_pos = stored.groupBy("event_type").agg(F.max("pos").alias("max_pos"))
     new_stats = new_stats.join(max_pos, "event_type", "left").withColumn(
         "max_pos", F.coalesce(F.col("max_pos"), F.lit(0)))
-    new_rows = _resolve(new_stats, pos_offset=F.col("max_pos"))
+    new_rows = resolve_columns(new_stats, pos_offset=F.col("max_pos"))
     return stored.withColumn("new_column", F.lit(False)).unionByName(new_rows.withColumn("new_column", F.lit(True)))
 
 

@@ -57,6 +57,7 @@ class DailyBatch:
         self.database = database
         self.strip_markers = strip_markers
         self.last_load_report = None
+        self.last_extracted = None
 
     # -- completion markers -------------------------------------------------
     def completed(self) -> dict[tuple[str, str], int]:
@@ -115,6 +116,7 @@ class DailyBatch:
         ordered = rows.orderBy("log_file", "height", "event_index")
         lines = ordered.select("log_file", raw_line(ordered).alias("value"))
         self._write_days(lines, f"{self.out}/raw", days, fmt="text")
+        self.last_extracted = rows.drop("day", "log_file")
         return self._counts_by_file(rows, days)
 
     def flatten(self, days: list[str]) -> dict[str, int]:
