@@ -8,8 +8,9 @@ rejects objects with duplicate keys. Everything here runs in the JVM.
 Field rule: a field's value is its `value.value` when that is a non-empty JSON
 string, or for tag `Optional` the inner value's non-empty string; tabs and
 newlines in it become spaces. Its type is that string's tag (the inner tag for
-`Optional`), else "None". Anything else (booleans, arrays, dictionaries, nil
-optionals, nested optionals, empty strings, a missing `value`) gives NULL.
+`Optional`), also when the string is empty. Anything else (booleans, arrays,
+dictionaries, nil optionals, nested optionals, a missing `value`) gives NULL and
+the type "None".
 """
 
 from __future__ import annotations
@@ -55,7 +56,7 @@ def _rule_on(f: Column) -> Column:
     value = F.nullif(clean_whitespace(text), F.lit(""))
     return F.struct(
         F.try_variant_get(f, "$.name", "string").alias("name"),
-        F.when(value.isNull(), F.lit("None")).otherwise(F.coalesce(text_tag, F.lit("None"))).alias("type"),
+        F.coalesce(text_tag, F.lit("None")).alias("type"),
         value.alias("value"),
         tag.alias("raw_type"),
     )
@@ -79,6 +80,15 @@ def merge_repeated(fields: Column) -> Column:
     )
 
 
+def packed_values(fields: Column) -> Column:
+    """The fields' values joined by tabs, with "*" for a missing one; an `Optional` that holds an empty string is an empty cell.
+
+    Takes fields with the tag as written (see `apply_field_rule`). Values hold no tabs, so cells stay apart.
+    """
+    held_empty = lambda f: (f["raw_type"] == F.lit("Optional")) & (f["type"] != F.lit("None"))
+    return F.array_join(F.transform(fields, lambda f: F.coalesce(f["value"], F.when(held_empty(f), F.lit("")), F.lit("*"))), "\t")
+
+
 def field_value(fields: Column, name: str) -> Column:
     """Text value of the named field of a merged field array; NULL when absent."""
     return F.try_element_at(F.filter(fields, lambda f: f["name"] == F.lit(name)), F.lit(1))["value"]

@@ -125,3 +125,8 @@ def block_event_stats(spark: SparkSession, root: str) -> DataFrame:
 def extraction_report(spark: SparkSession, root: str) -> DataFrame:
     """Per UTC day: blocks by outcome and events kept or lost."""
     return X.extraction_report(block_headers(spark, root), block_objects(spark, root), block_transactions(spark, root))
+
+
+def find_days_to_rerun(spark: SparkSession, root: str) -> DataFrame:
+    """Days whose nightly run missed blocks that came after it."""
+    return X.find_days_to_rerun(block_headers(spark, root), block_objects(spark, root), block_transactions(spark, root))

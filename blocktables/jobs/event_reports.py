@@ -13,6 +13,7 @@ from blocktables.operators import analytics as A
 from blocktables.operators import approx as AP
 from blocktables.operators import graph as G
 from blocktables.operators import market as M
+from blocktables.operators import patterns as PT
 from blocktables.operators import quality as Q
 from blocktables.operators.common import checkpointed
 from blocktables.operators.checks import check_event_rows as _check_rows
@@ -93,6 +94,34 @@ def daily_active_accounts(spark: SparkSession, root: str) -> DataFrame:
     return A.daily_active_accounts(loaded(spark, root))
 
 
+def account_retention_weekly(spark: SparkSession, root: str) -> DataFrame:
+    """How many of the accounts first seen in a week are active in each later week."""
+    return A.account_retention_weekly(loaded(spark, root))
+
+
+def contract_fee_costs(spark: SparkSession, root: str) -> DataFrame:
+    """What the transactions that use each contract cost in fees."""
+    return A.contract_fee_costs(loaded(spark, root))
+
+
+def frequent_event_sets(spark: SparkSession, root: str) -> DataFrame:
+    """Event types that occur together in at least 1% of transactions."""
+    return PT.frequent_event_sets(loaded(spark, root))
+
+
+def daily_volume_anomalies(spark: SparkSession, root: str) -> DataFrame:
+    """Hours in which an event type's volume is far from its usual one."""
+    return PT.hourly_volume_anomalies(A.hourly_event_counts(loaded(spark, root)))
+
+
+def market_floor_price_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Per day: the marketplace's open listings and the lowest price asked."""
+    last_day = loaded(spark, root).agg(F.max("date")).first()[0]
+    listings = M.listing_partials(M.listing_events(
+        loaded(spark, root, A.MARKET_LISTING_CREATED, A.MARKET_PURCHASED, A.MARKET_LISTING_REMOVED).withColumn("day", F.col("date"))))
+    return M.market_floor_price_daily(M.listing_state_from_partials(listings), last_day)
+
+
 def staking_rewards_by_node(spark: SparkSession, root: str) -> DataFrame:
     """Staking rewards per node: count, exact total, delegators and span."""
     return A.staking_rewards_by_node(loaded(spark, root, A.STAKING_REWARD_PAID))

@@ -16,7 +16,7 @@ from blocktables.functions.time import hour_start
 from blocktables.functions.types import convert_exact
 
 # Event types of the fungible coin, the marketplace, collectibles, the price
-# oracle and staking that the domain reports read.
+# oracle, staking and fees that the domain reports read.
 COIN_DEPOSITED = "A.a1c3e5f7092b4d6e.CoinVault.Deposited"
 COIN_WITHDRAWN = "A.a1c3e5f7092b4d6e.CoinVault.Withdrawn"
 COIN_MINTED = "A.a1c3e5f7092b4d6e.CoinVault.Minted"
@@ -29,6 +29,7 @@ COLLECTIBLE_BURNED = "A.3e5a7c9b1d2f4e60.Collectibles.Burned"
 ORACLE_PRICE_UPDATED = "A.6a8c0e2b4d7f9a13.Oracle.PriceUpdated"
 STAKING_REWARD_PAID = "A.2c4e6a8b0d1f3e57.Staking.RewardPaid"
 ACCOUNT_CREATED = "core.AccountCreated"
+FEES_CHARGED = "A.5b7d9f1a3c5e7092.FeeLedger.FeesCharged"
 
 AMOUNT = "decimal(38,8)"
 
@@ -147,7 +148,7 @@ def transaction_event_summary(loaded: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n_events"), F.array_sort(F.collect_set("event_type")).alias("event_types"))
 
 
-def _accounts(loaded: DataFrame, *keep: str) -> DataFrame:
+def _accounts(loaded: DataFrame, *keep: str | F.Column) -> DataFrame:
     auth = F.filter(F.split(F.coalesce(F.col("authorizers"), F.lit("")), ","), lambda a: a != F.lit(""))
     accts = F.array_union(F.array(F.col("proposer"), F.col("payer")), auth)
     return loaded.select(*keep, F.explode(accts).alias("account")).where(F.col("account").isNotNull())
@@ -157,11 +158,48 @@ def daily_active_accounts(loaded: DataFrame) -> DataFrame:
     return _accounts(loaded, "date").groupBy("date").agg(F.countDistinct("account").alias("n_accounts"))
 
 
-def account_first_seen(loaded: DataFrame) -> DataFrame:
-    rows = _accounts(loaded, "date", "unix_time", "tx_id")
-    return rows.groupBy("account").agg(
-        F.min("unix_time").alias("first_time"), F.max("unix_time").alias("last_time"),
-        F.countDistinct("date").alias("n_active_days"), F.countDistinct("tx_id").alias("n_tx"))
+def account_retention_weekly(loaded: DataFrame) -> DataFrame:
+    """Per week in which accounts were first active, and per week since: how many of them were active again.
+
+    Weeks start on Monday, UTC. Weeks without any of the accounts have a row too.
+    """
+    active = _accounts(loaded, F.trunc("date", "week").alias("week")).distinct()
+    cohorts = active.withColumn("cohort_week", F.min("week").over(Window.partitionBy("account"))).groupBy("cohort_week", "week").agg(F.count(F.lit(1)).alias("n"))
+    # From here on there is one row per pair of weeks at most.
+    rows = cohorts.groupBy("cohort_week").agg(F.map_from_entries(F.collect_list(F.struct("week", "n"))).alias("n"), F.max("week").alias("last"))
+    rows = rows.withColumn("last", F.max("last").over(Window.partitionBy()))
+    return rows.select("cohort_week", "n", F.posexplode(F.expr("sequence(cohort_week, last, interval 7 days)")).alias("week_no", "week")).select(
+        "cohort_week", "week_no", F.try_element_at("n", F.col("cohort_week")).alias("n_accounts"), F.coalesce(F.try_element_at("n", F.col("week")), F.lit(0)).alias("n_active"))
+
+
+def contract_fee_costs(loaded: DataFrame) -> DataFrame:
+    """Per contract: the transactions that use it and their fees.
+
+    A transaction's whole fee counts for each contract that it uses, but for the ledger that charges it.
+    """
+    charged = F.col("event_type") == FEES_CHARGED
+    tx = loaded.select("tx_id", charged.alias("charged"), N.contract_of(F.col("event_type")).alias("contract"), F.when(charged, amount("fields", "amount")).alias("fee")).groupBy("tx_id").agg(
+        F.bool_or("charged").alias("charged"), exact_sum(F.col("fee")).alias("fee"), F.collect_set("contract").alias("contracts"))
+    uses = tx.select("charged", "fee", F.explode("contracts").alias("contract")).where(F.col("contract") != FEES_CHARGED.rpartition(".")[0])
+    return uses.groupBy("contract").agg(
+        F.count(F.lit(1)).alias("n_tx"), F.count_if("charged").alias("n_charged"), exact_sum(F.col("fee")).alias("total_fees"), F.max("fee").alias("max_fee"))
+
+
+def address_roles(loaded: DataFrame) -> DataFrame:
+    """Per address, event type and role: the events in which the address has the role, and their first and last time.
+
+    Roles are proposer, payer, authorizer and "payload:" with the name of the field that holds the address. Case and a
+    leading 0x make no difference.
+    """
+    role = lambda name, address: F.struct(name.alias("role"), N.normalize_address(address).alias("address"))
+    held = F.filter("fields", lambda f: (f["type"] == F.lit("Address")) & f["value"].isNotNull())
+    roles = F.array_distinct(F.concat(
+        F.array(role(F.lit("proposer"), F.col("proposer")), role(F.lit("payer"), F.col("payer"))),
+        F.transform(F.split(F.coalesce("authorizers", F.lit("")), ","), lambda a: role(F.lit("authorizer"), a)),
+        F.transform(held, lambda f: role(F.concat(F.lit("payload:"), f["name"]), f["value"]))))
+    rows = loaded.select("event_type", "unix_time", F.inline(roles)).where(F.col("address") != "")
+    return rows.groupBy("address", "event_type", "role").agg(
+        F.count(F.lit(1)).alias("n_events"), F.min("unix_time").alias("first_time"), F.max("unix_time").alias("last_time"))
 
 
 def staking_rewards_by_node(loaded: DataFrame) -> DataFrame:

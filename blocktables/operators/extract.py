@@ -255,6 +255,37 @@ def extraction_report(headers: DataFrame, objects: DataFrame, transactions: Data
                       "events", "kept", (F.col("events") - F.col("kept")).alias("lost"))
 
 
+def events_kept_by_block(objects: DataFrame, transactions: DataFrame) -> DataFrame:
+    """Per decoded block object: the number of its events before the first failed transaction lookup."""
+    events = decode_block_records(objects).select("block_id", F.explode("events").alias("e")).select("block_id", "e.event_index", "e.tx_id")
+    per_block = enrich_with_transactions(events, transactions).groupBy("block_id").agg(
+        F.min(F.when(~F.col("tx_found"), F.col("event_index"))).alias("first_fail"), F.count(F.lit(1)).alias("n_events"))
+    return per_block.select("block_id", F.coalesce("first_fail", "n_events").alias("n_kept"))
+
+
+def find_days_to_rerun(headers: DataFrame, objects: DataFrame, transactions: DataFrame, delay_hours: int = 1) -> DataFrame:
+    """Per day: the rows that a run `delay_hours` after its end could extract, and those that can be extracted by now.
+
+    A day is to be run again when headers, seals or objects came after its run. Both results read the same object of a
+    block, so they differ by whole blocks, and blocks are compared instead of rows.
+    """
+    run_start = lambda day: F.timestamp_seconds((F.unix_date(day) + 1) * 86400 + delay_hours * 3600)
+    now = sealed_blocks(headers).select("day", "height", "block_id", "n_collections", F.lit(False).alias("earlier"))
+    # A height can belong to the day of any of its fetches; the last one before that day's run decides.
+    days = headers.select("height", date_of_timestamp(F.col("ts")).alias("day")).distinct()
+    seen = headers.join(days, "height").where(F.col("fetched_at") <= run_start(F.col("day"))).groupBy("day", "height").agg(
+        F.max_by(F.struct("block_id", "n_collections", date_of_timestamp(F.col("ts")).alias("day")), "fetched_at").alias("h"), F.bool_or("sealed").alias("sealed"))
+    seen = seen.where(F.col("sealed") & (F.col("h.day") == F.col("day"))).select("day", "height", "h.block_id", "h.n_collections", F.lit(True).alias("earlier"))
+    kept = events_kept_by_block(objects, transactions).join(list_block_objects(objects).select("block_id", "modified_at"), "block_id")
+    blocks = now.unionByName(seen).where(F.col("n_collections") > 0).join(kept, "block_id").where(~F.col("earlier") | (F.col("modified_at") <= run_start(F.col("day"))))
+    blocks = blocks.groupBy("day", "height", "block_id").agg(
+        F.max("n_kept").cast("bigint").alias("n"), F.bool_or("earlier").alias("then"), F.bool_or(~F.col("earlier")).alias("now")).where("n > 0")
+    rows = lambda which: F.sum(F.when(which, F.col("n")).otherwise(0))
+    found = blocks.groupBy("day").agg(
+        rows(F.col("then")).alias("n_then"), rows(F.col("now")).alias("n_now"), rows(~F.col("then")).alias("n_missed"), rows(~F.col("now")).alias("n_stale"))
+    return found.withColumn("rerun", (F.col("n_missed") > 0) | (F.col("n_stale") > 0))
+
+
 # Reference SQL (DuckDB, tables as views under their names) for two header reports.
 DAY_HEIGHT_RANGE_SQL = """
 with h as (select height, arg_max(ts, fetched_at) ts, bool_or(sealed) s from block_headers group by height)

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blocktables.functions.payload import FIELDS_TYPE, apply_field_rule, field_value, merge_repeated, parse_payload, raw_fields
+from blocktables.functions.payload import FIELDS_TYPE, apply_field_rule, field_value, merge_repeated, packed_values, parse_payload, raw_fields
 from blocktables.functions.time import date_of_seconds, day_of_log_file
 
 ENVELOPE = ["block_id", "tx_id", "proposer", "payer", "authorizers", "unix_time", "event_type"]
@@ -82,6 +82,13 @@ def flattened(parsed: DataFrame) -> DataFrame:
     )
 
 
+def packed_events(parsed: DataFrame) -> DataFrame:
+    """Events with at least one field, their values packed into the text `events`; repeated names keep all their cells."""
+    return parsed.where(F.col("valid") & (F.size("all_fields") > 0)).select(
+        date_of_seconds(F.col("unix_time")).alias("date"), "unix_time", "block_id", "tx_id", "proposer", "payer",
+        F.nullif(F.col("authorizers"), F.lit("")).alias("authorizers"), "event_type", packed_values(F.col("all_fields")).alias("events"))
+
+
 def flatten_day(raw: DataFrame, day_file: str) -> DataFrame:
     """Flattened rows of one day file (`yyyy-MM-dd.tsv`), identical rows kept apart."""
     parsed = parse_events(raw.where(F.col("log_file") == F.lit(day_file)))

@@ -2,20 +2,24 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from blocktables.functions.payload import field_value
+from blocktables.functions.time import date_of_seconds
 from blocktables.operators.analytics import (
-    COLLECTIBLE_BURNED,
+    AMOUNT,
     COLLECTIBLE_DEPOSIT,
-    COLLECTIBLE_MINTED,
     MARKET_LISTING_CREATED,
     MARKET_LISTING_REMOVED,
     MARKET_PURCHASED,
     amount,
+    exact_sum,
     oracle_quotes,
 )
+from blocktables.operators.common import checkpointed
 
 ID = "decimal(38,0)"
 
@@ -78,33 +82,6 @@ def collectible_holding_periods(loaded: DataFrame) -> DataFrame:
     return d.withColumn("to_time", F.lead("from_time").over(w))
 
 
-def collectible_owners(loaded: DataFrame) -> DataFrame:
-    """Current holder per collectible: latest deposit's recipient, burn flag and deposit count."""
-    rel = loaded.where(F.col("event_type").isin(COLLECTIBLE_MINTED, COLLECTIBLE_DEPOSIT, COLLECTIBLE_BURNED)).select(
-        "event_type", "unix_time", amount("fields", "id", ID).alias("nft_id"),
-        field_value(F.col("fields"), "to").alias("to")).where(F.col("nft_id").isNotNull())
-    return owner_state(rel)
-
-
-def owner_state(rel: DataFrame) -> DataFrame:
-    """Fold (event_type, unix_time, nft_id, to) events into one owner row per nft_id.
-
-    Every output column is an order-independent aggregate (max by time, then
-    by recipient; any burn at or after the ownership start; counts), so
-    applying days in any order, or twice, gives the same table.
-    """
-    is_dep = F.col("event_type") == COLLECTIBLE_DEPOSIT
-    g = rel.groupBy("nft_id").agg(
-        F.max(F.when(is_dep & F.col("to").isNotNull(), F.struct("unix_time", "to"))).alias("latest"),
-        F.max(F.when(F.col("event_type") == COLLECTIBLE_BURNED, F.col("unix_time"))).alias("last_burn"),
-        F.count_if(is_dep).alias("n_deposits"))
-    return g.select(
-        "nft_id", F.col("latest.to").alias("owner"), F.col("latest.unix_time").alias("owned_since"),
-        F.when(F.col("latest").isNull(), F.col("last_burn").isNotNull()).otherwise(
-            F.coalesce(F.col("last_burn") >= F.col("latest.unix_time"), F.lit(False))).alias("burned"),
-        F.col("n_deposits").cast("bigint"))
-
-
 def listing_events(loaded: DataFrame) -> DataFrame:
     """Listing-related events as (kind, listing_id, unix_time, seller, price), plus `day` when present."""
     extra = ["day"] if "day" in loaded.columns else []
@@ -129,11 +106,6 @@ def listing_partials(events: DataFrame) -> DataFrame:
         F.min(F.when(F.col("kind") == "removed", F.col("unix_time"))).alias("removed_at"))
 
 
-def listing_state(events: DataFrame) -> DataFrame:
-    """One row per created listing with its state; order-independent, so daily merges are idempotent."""
-    return listing_state_from_partials(listing_partials(events.withColumn("day", F.lit(None).cast("date"))))
-
-
 def listing_state_from_partials(partials: DataFrame) -> DataFrame:
     g = partials.groupBy("listing_id").agg(
         F.min("first").alias("first"), F.min("bought_at").alias("bought_at"), F.min("removed_at").alias("removed_at"))
@@ -145,5 +117,17 @@ def listing_state_from_partials(partials: DataFrame) -> DataFrame:
         F.coalesce(F.col("bought_at"), F.col("removed_at")).alias("closed_time"))
 
 
-def open_listings_state(loaded: DataFrame) -> DataFrame:
-    return listing_state(listing_events(loaded))
+def market_floor_price_daily(listings: DataFrame, last_day: dt.date | None) -> DataFrame:
+    """Per day up to `last_day`: the listings open at its end, their least price and the sum of their prices.
+
+    Listings are first reduced to one row per first and last open day, so only these few rows are spread over their days.
+    """
+    end = F.lit(last_day).cast("date")
+    created, closed = date_of_seconds(F.col("created_time")), date_of_seconds(F.col("closed_time"))
+    spans = checkpointed(listings.groupBy(created.alias("first"), F.coalesce(F.date_sub(closed, 1), end).alias("last")).agg(
+        F.count(F.lit(1)).alias("n"), F.min("price").alias("floor"), exact_sum(F.col("price")).alias("asked")))
+    # An entry without listings covers every day, so that none is missing.
+    every_day = spans.agg(F.min("first").alias("first")).select(
+        "first", end.alias("last"), F.lit(0).cast("bigint").alias("n"), F.lit(None).cast("decimal(20,8)").alias("floor"), F.lit(0).cast(AMOUNT).alias("asked"))
+    days = spans.unionByName(every_day).where("first <= last").withColumn("date", F.explode(F.sequence("first", "last")))
+    return days.groupBy("date").agg(F.sum("n").alias("n_open"), F.min("floor").alias("floor_price"), exact_sum(F.col("asked")).alias("asked_total"))

@@ -16,34 +16,33 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from blocktables.functions import names as N
+from blocktables.functions.time import day_of_log_file
 from blocktables.functions.types import ddl_type, safe_column_name, spark_type
+from blocktables.operators.common import checkpointed
 from blocktables.operators.flatten import merged_field_rows
 
 REGISTRY_COLUMNS = ["event_type", "field_name", "pos", "column_name", "type_tag", "ddl_type", "spark_type"]
 
 
-def field_stats(flat: DataFrame) -> DataFrame:
-    """Per event type and field what its column is resolved from: the least index and the earliest known tag."""
-    rows = merged_field_rows(flat)
+def field_stats(flat: DataFrame, *by: str) -> DataFrame:
+    """Per event type and field (and `by`) what its column is resolved from: the least index and the earliest known tag."""
+    rows = merged_field_rows(flat, *by)
     known = F.when(F.col("tag") != F.lit("None"), F.struct(
         F.col("unix_time").isNull().alias("no_time"), F.col("unix_time").alias("t"), F.col("tag").alias("tag")))
-    return rows.groupBy("event_type", "field_name").agg(
+    return rows.groupBy(*by, "event_type", "field_name").agg(
         F.min("idx").alias("first_idx"),
         F.min(known).alias("earliest"),
     )
 
 
-def resolve_columns(stats: DataFrame, pos_offset=None) -> DataFrame:
-    """The registry rows that field statistics give."""
-    w = Window.partitionBy("event_type").orderBy("first_idx", "field_name")
-    pos = F.row_number().over(w)
-    if pos_offset is not None:
-        pos = pos + pos_offset
+def resolve_columns(stats: DataFrame, *order: str) -> DataFrame:
+    """The registry rows that field statistics give, with `order` ranked before a field's index."""
+    pos = F.row_number().over(Window.partitionBy("event_type").orderBy(*order, "first_idx", "field_name"))
     tag = F.coalesce(F.col("earliest.tag"), F.lit("None"))
     return stats.select(
         "event_type", "field_name", pos.cast("int").alias("pos"),
         safe_column_name(F.col("field_name")).alias("column_name"),
-        tag.alias("type_tag"), ddl_type(tag).alias("ddl_type"), spark_type(tag).alias("spark_type"),
+        tag.alias("type_tag"), ddl_type(tag).alias("ddl_type"), spark_type(tag).alias("spark_type"), *order,
     )
 
 
@@ -57,21 +56,19 @@ def infer_event_schemas(flat: DataFrame) -> DataFrame:
     return resolve_columns(field_stats(flat))
 
 
-def merge_registry_day(stored: DataFrame, day_flat: DataFrame) -> DataFrame:
-    """Merge one day's fields into a stored registry.
+def daily_field_stats(flat: DataFrame) -> DataFrame:
+    """The field statistics of each day file on its own, with its `day`."""
+    return field_stats(flat.withColumn("day", day_of_log_file(F.col("log_file"))), "day")
 
-    Stored entries keep pos, column_name and types (new_column = false). A name
-    new for its type is typed from the day's rows only and appended after the
-    type's greatest stored pos, ranked by (least index that day, name).
+
+def registry_by_day(daily_stats: DataFrame) -> DataFrame:
+    """The registry as it grows day by day, with the `day` that added each entry.
+
+    An entry is typed from the first day that has its name, and placed after all entries of earlier days. Later days
+    never change it, so the table's columns stay as they are. That equals merging one day after the other, in one pass.
     """
-    stored = stored.select(*REGISTRY_COLUMNS)
-    day_stats = field_stats(day_flat)
-    new_stats = day_stats.join(stored.select("event_type", "field_name"), ["event_type", "field_name"], "left_anti")
-    max_pos = stored.groupBy("event_type").agg(F.max("pos").alias("max_pos"))
-    new_stats = new_stats.join(max_pos, "event_type", "left").withColumn(
-        "max_pos", F.coalesce(F.col("max_pos"), F.lit(0)))
-    new_rows = resolve_columns(new_stats, pos_offset=F.col("max_pos"))
-    return stored.withColumn("new_column", F.lit(False)).unionByName(new_rows.withColumn("new_column", F.lit(True)))
+    first = daily_stats.groupBy("event_type", "field_name").agg(F.min_by(F.struct("day", "first_idx", "earliest"), "day").alias("f"))
+    return resolve_columns(first.select("event_type", "field_name", "f.*"), "day")
 
 
 def distinct_signatures(flat: DataFrame) -> DataFrame:
@@ -124,6 +121,24 @@ def dataset_manifest(flat: DataFrame, schema_name: str = "test") -> DataFrame:
     )
 
 
+def shared_dataset_names(manifest: DataFrame) -> DataFrame:
+    """The dataset names that more than one event type has, with these types and their rows."""
+    return manifest.groupBy("dataset_name").agg(
+        F.array_sort(F.collect_list("event_type")).alias("event_types"), F.sum("n_rows").alias("n_rows")).where(F.size("event_types") > 1)
+
+
+def publish_datasets(flat: DataFrame, path: str, schema_name: str = "test") -> DataFrame:
+    """Write the manifest of the event tables to `path`, unless some types share a dataset name; returns those names.
+
+    With a single shared name nothing is written, as one type's rows would hide the other's.
+    """
+    manifest = checkpointed(dataset_manifest(flat, schema_name))
+    shared = shared_dataset_names(manifest)
+    if shared.isEmpty():
+        manifest.write.mode("overwrite").parquet(path)
+    return shared
+
+
 def registry_columns(registry: DataFrame, event_type: str) -> list[dict]:
     """The registry rows of one event type, in pos order, as plain dicts (metadata only)."""
     rows = registry.where(F.col("event_type") == F.lit(event_type)).orderBy("pos").collect()

@@ -7,24 +7,14 @@ import tempfile
 from pyspark.sql import functions as F
 
 from blocktables.jobs.event_reports import daily_purchase_volume, loaded
-from blocktables.jobs.table_jobs import merge_accounts, merge_listings, merge_owners
+from blocktables.jobs.table_jobs import merge_accounts, merge_listings, merge_owners, merge_registry
 from blocktables.operators import analytics as A
 from blocktables.operators.extract import extract_raw_log
 from blocktables.operators.flatten import flattened, parse_events
 from blocktables.operators.registry import infer_event_schemas
 from blocktables.sources.block_store import read_block_store
 from blocktables.streaming.streams import extraction_stream, schema_registry_stream
-
-LOG = ("block_id string, tx_id string, proposer string, payer string, authorizers string, "
-       "unix_time bigint, event_type string, payload string, log_file string")
-DAY = 1772323200  # 2026-03-01
-
-
-def event(event_type, day, second, tx, **fields):
-    payload = json.dumps({"type": "Event", "value": {"id": event_type, "fields": [
-        {"name": n, "value": {"type": tag, "value": v}} for n, (tag, v) in fields.items()]}})
-    return ("b", tx, "p", "q", "r,p", DAY + (day - 1) * 86400 + second, event_type, payload, f"2026-03-{day:02}.tsv")
-
+from made_up_log import DAY, LOG, event
 
 def rows_of(df):
     return sorted(map(tuple, df.collect()), key=str)
@@ -65,6 +55,23 @@ def test_events_of_one_type_are_as_among_all(spark):
     assert [(r["n_purchases"], str(r["total_price"])) for r in daily_purchase_volume(spark, root).collect()] == [(1, "2.50000000")]
 
 
+def test_registry_keeps_a_column_as_its_first_day_made_it(spark):
+    log = [
+        event("T", 1, 9, "t1", b=("String", ""), c=("Optional", None)),
+        event("T", 2, 1, "t2", a=("Int8", "1"), b=("Int8", "1"), c=("Int8", "1"), d=("Int8", "1")),
+        event("T", 3, 1, "t3", e=("Address", "0x1"), a=("String", "x")),
+        event("U", 3, 1, "t3", date=("Word64", "1")),
+    ]
+    flat = flattened(parse_events(spark.createDataFrame(log, LOG)))
+    path = tempfile.mkdtemp(prefix="registry-")
+    for day in (1, 2, 3, 3):
+        found = merge_registry(flat.where(F.col("log_file") == f"2026-03-0{day}.tsv"), path)
+    expected = [("T", "a", 3, "Int8", False), ("T", "b", 1, "String", False), ("T", "c", 2, "None", False), ("T", "d", 4, "Int8", False),
+                ("T", "e", 5, "Address", True), ("U", "date", 1, "Word64", True)]
+    assert rows_of(found.select("event_type", "field_name", "pos", "type_tag", "new_column")) == expected
+    assert rows_of(merge_registry(flat, tempfile.mkdtemp(prefix="registry-"))) == rows_of(found)
+
+
 def test_registry_stream_equals_the_registry_of_the_whole_log(spark):
     tags = random.Random(5)
     log = [event(f"T{k % 3}", 1 + k % 7, k, "t", **{n: (tags.choice(["Int", "String", "UFix64"]), "1") for n in tags.sample("abcdef", 3)}) for k in range(60)]

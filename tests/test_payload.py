@@ -47,10 +47,10 @@ def test_field_rule_golden_cases(spark):
     assert got["b"] == ("None", None)
     assert got["c"] == ("Address", "0x01")
     assert got["d"] == ("None", None)
-    assert got["e"] == ("None", None)
+    assert got["e"] == ("String", None)
     assert got["g"] == ("None", None)
     assert got["h"] == ("String", "a b c")
-    assert got["i"] == ("None", None)
+    assert got["i"] == ("String", None)
     assert got["j"] == ("None", None)
     assert got["k"] == ("None", None)
     assert got["l"] == ("String", "true")
