@@ -4,6 +4,10 @@ A target and a background bigram model share one vocabulary and one smoothing. E
 under the target model less its loss under the background model, averaged over a document, says how
 much more the document resembles the target than the corpus at large: the lower, the closer. A document
 is scored without the counts that it gave to either model, so that those of the target don't know it by heart.
+
+Every word and every pair of words has a count of its own, so the models grow with the corpus. No task holds
+them whole: the documents are cut into chunks, each chunk sends its own distinct words (then pairs) with their
+counts to the parts of the key range, and gets back the corpus's counts of just these.
 """
 
 from __future__ import annotations
@@ -12,86 +16,153 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blocktables.llm.counts import corpus_counts, row_sums
+from blocktables.llm.counts import row_sums
 from blocktables.llm.quality_resampling import good_labels
 from blocktables.llm.storage import join_stored, stored
 from blocktables.llm.words import mix, slices, word_hashes
 from blocktables.tables import read_table
 
-#: A word belongs to the vocabulary if it makes up this share of all words, so at most 2^19 words do.
-LEAST_SHARE = 2.0 ** -19
-PAIRS = 1 << 20
+#: Bytes of text in a chunk, save where a single document has more.
+CHUNK = 1 << 23
+#: The key range has as many parts as there are chunks, so that neither outgrows a task, and so many at least.
+LEAST_PARTS = 64
 #: Weight of the single-word model, in occurrences of the preceding word.
 SMOOTHING = 50.0
-
-
-def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches):
-        words, counts = np.unique(word_hashes(batch["text"])[0], return_counts=True)
-        yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(counts)], ["word", "n"])
-
-
-def vocabulary(texts: DataFrame) -> np.ndarray:
-    """Sorted hashes of the words that make up `LEAST_SHARE` of all words and occur twice at least."""
-    counts = texts.select("text").mapInArrow(_word_counts, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    counts = stored(counts.where("n > 1"), "words")
-    total = counts.agg(F.sum("n")).first()[0] or 0
-    words = counts.where(F.col("n") >= LEAST_SHARE * total).select("word").toArrow()["word"].to_numpy()
-    return np.sort(words.view(np.uint64))
-
-
-class BigramModels:
-    """Counts of both models: word numbers first, then hashed pairs. Number 0 is any other word, the last one the start."""
-
-    def __init__(self, words: np.ndarray):
-        self.words, self.start = words, len(words) + 1
-        self.size = self.start + 1 + PAIRS
-
-    def features(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """Of every token: its number, the preceding one's, the pair's, and its row."""
-        hashes, offsets = word_hashes(texts)
-        at = np.searchsorted(self.words, hashes)
-        known = self.words[np.minimum(at, len(self.words) - 1)] == hashes if len(self.words) else np.zeros(len(hashes), bool)
-        tokens = np.where(known, at + 1, 0)
-        before = np.concatenate([[self.start], tokens[:-1]])[:len(tokens)]
-        before[offsets[:-1][np.diff(offsets) > 0]] = self.start
-        pairs = mix((before * (self.start + 1) + tokens).astype(np.uint64)) % np.uint64(PAIRS)
-        return tokens, before, pairs.astype(np.int64) + self.start + 1, np.repeat(np.arange(len(texts)), np.diff(offsets))
-
-    def found(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        tokens, before, pairs, rows = self.features(texts)
-        first = before == self.start
-        return np.concatenate([tokens, before[first], pairs]), np.concatenate([rows, rows[first], rows])
-
-    def losses(self, counts: np.ndarray, tokens: np.ndarray, before: np.ndarray, pairs: np.ndarray, own: list[np.ndarray]) -> np.ndarray:
-        """Each token's negative log-probability under the model with these counts, less what its own document gave them."""
-        total = counts[:self.start].sum()
-        token, context, both = (counts[x] - o for x, o in zip((tokens, before, pairs), own))
-        # Pairs can share a count, but none occurs more often than either of its words.
-        both = np.minimum(both, np.minimum(token, context))
-        return -np.log((both + SMOOTHING * (token + 0.5) / (total + 0.5 * self.start)) / (context + SMOOTHING))
-
-
-def _occurrences(values: np.ndarray, rows: np.ndarray, size: int) -> np.ndarray:
-    """How often each value occurs in its own row."""
-    _, at, counts = np.unique(rows * size + values, return_inverse=True, return_counts=True)
-    return counts[at]
-
-
-def _score(shared):
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        models, counts = shared.value
-        for batch in slices(batches, most=1 << 22):
-            tokens, before, pairs, rows = models.features(batch["text"])
-            n = np.bincount(rows, minlength=batch.num_rows)
-            own = [_occurrences(x, rows, models.size) for x in (tokens, before, pairs)]
-            trained = batch["target"].fill_null(False).to_numpy(zero_copy_only=False)[rows]
-            background, target = (pa.array(row_sums(models.losses(c, tokens, before, pairs, o), rows, len(n)) / np.maximum(n, 1), mask=n == 0)
-                                  for c, o in zip(counts, (own, [x * trained for x in own])))
-            yield pa.RecordBatch.from_arrays([batch["id"], pa.array(n), target, background], ["id", "n_tokens", "target_loss", "background_loss"])
+#: Keys of a document's start, which precedes its first word, and of any word that occurs once in the corpus.
+START, OTHER = np.uint64(0x5851F42D4C957F2D), np.uint64(0)
+_STEP = np.uint64(0x9E3779B97F4A7C15)
+_ASKED, _TOTALS = "chunk long, part long, keys binary, counts binary", "chunk long, part long, totals binary"
+
+
+def packed(values: np.ndarray) -> bytes:
+    """64-bit numbers, compressed byte by byte: most are small."""
+    return zstandard.ZstdCompressor(level=1).compress(values.astype(np.int64).reshape(-1, 1).view(np.uint8).T.tobytes())
+
+
+def unpacked(data: pa.Scalar) -> np.ndarray:
+    return np.frombuffer(zstandard.ZstdDecompressor().decompress(data.as_py()), np.uint8).reshape(8, -1).T.copy().view(np.int64).ravel()
+
+
+def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each chunk of the documents as one compressed value."""
+    for batch in slices(batches, most=CHUNK):
+        sink = pa.BufferOutputStream()
+        with pa.ipc.new_stream(sink, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+            out.write_batch(batch)
+        yield pa.RecordBatch.from_arrays([pa.array([sink.getvalue().to_pybytes()], pa.binary())], ["docs"])
+
+
+class Chunk:
+    """The tokens of some documents, as places in the sorted distinct `words` that they have."""
+
+    def __init__(self, docs: pa.Scalar):
+        table = pa.ipc.open_stream(docs.as_buffer()).read_all()
+        self.ids = table["id"]
+        hashes, offsets = word_hashes(table["text"].combine_chunks())
+        self.sizes = np.diff(offsets)
+        self.rows = np.repeat(np.arange(len(self.sizes)), self.sizes)
+        self.trained = table["target"].combine_chunks().fill_null(False).to_numpy(zero_copy_only=False).astype(bool)[self.rows]
+        self.first = np.zeros(len(hashes), bool)
+        self.first[offsets[:-1][self.sizes > 0]] = True
+        self.words, at = np.unique(np.concatenate([[START], hashes]), return_inverse=True)
+        self.start, self.tokens = at[0], at[1:]
+
+    def counts(self, found: np.ndarray, size: int) -> np.ndarray:
+        """How often each place is found: in all documents, and in those of the target."""
+        return np.stack([np.bincount(found, minlength=size), np.bincount(found[self.trained], minlength=size)])
+
+    def word_counts(self) -> np.ndarray:
+        counts = self.counts(self.tokens, len(self.words))
+        counts[:, self.start] = self.first.sum(), (self.first & self.trained).sum()
+        return counts
+
+    def find_pairs(self, totals: np.ndarray) -> None:
+        """Take the words that the corpus has only once as one, and set `before`, `pairs` and each token's `pair`."""
+        known = totals[0] > 1
+        self.tokens = np.where(known[self.tokens], self.tokens, len(self.words))
+        self.before = np.concatenate([[self.start], self.tokens[:-1]])[:len(self.tokens)]
+        self.before[self.first] = self.start
+        keys = np.append(self.words, OTHER)
+        self.pairs, self.pair = np.unique(mix(keys[self.before] * _STEP + keys[self.tokens]), return_inverse=True)
+
+    def own(self, found: np.ndarray) -> np.ndarray:
+        """How often each token's place is found in the token's own document."""
+        _, at, counts = np.unique(self.rows * (int(found.max(initial=0)) + 1) + found, return_inverse=True, return_counts=True)
+        return counts[at]
+
+
+def _asked(chunk: int, keys: np.ndarray, counts: np.ndarray, parts: int) -> pa.Table:
+    """Sorted keys and their counts, cut by the parts of the key range."""
+    edges = [*np.searchsorted(keys, np.arange(parts, dtype=np.uint64) * np.uint64((1 << 64) // parts)), len(keys)]
+    cuts = [(k, a, b) for k, (a, b) in enumerate(zip(edges, edges[1:])) if b > a]
+    return pa.table([
+        pa.array([chunk] * len(cuts), pa.int64()), pa.array([k for k, _, _ in cuts], pa.int64()),
+        pa.array([packed(np.diff(keys[a:b], prepend=np.uint64(0))) for _, a, b in cuts], pa.binary()),
+        pa.array([packed(counts[:, a:b]) for _, a, b in cuts], pa.binary())], ["chunk", "part", "keys", "counts"])
+
+
+def _add(asked: pa.Table) -> pa.Table:
+    """The corpus's counts of the keys that each chunk has in one part.
+
+    A row of chunk -1 sums up the part's words: how many occur more than once, then all occurrences and those
+    of words that occur once, for either model.
+    """
+    own = [np.cumsum(unpacked(x).view(np.uint64)) for x in asked["keys"]]
+    counts = np.concatenate([unpacked(x).reshape(2, -1) for x in asked["counts"]], axis=1)
+    keys, at = np.unique(np.concatenate(own), return_inverse=True)
+    totals = np.stack([np.bincount(at, c, minlength=len(keys)) for c in counts]).astype(np.int64)
+    words = totals[:, keys != START]
+    summary = np.array([(words[0] > 1).sum(), *words.sum(axis=1), *words[:, words[0] == 1].sum(axis=1)], np.int64)
+    ends = np.cumsum([len(x) for x in own])
+    replies = [packed(totals[:, at[end - len(x):end]]) for x, end in zip(own, ends)]
+    return pa.table([pa.array([*asked["chunk"].to_pylist(), -1], pa.int64()), pa.array([asked["part"][0].as_py()] * (len(own) + 1), pa.int64()),
+                     pa.array([*replies, packed(summary)], pa.binary())], ["chunk", "part", "totals"])
+
+
+def _joined(totals: pa.Table) -> np.ndarray:
+    """The counts that a chunk got back, in the order of its keys."""
+    return np.concatenate([unpacked(x).reshape(2, -1) for x in totals.sort_by("part")["totals"]], axis=1)
+
+
+def _ask_words(parts: int):
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for number, docs in zip(batch["chunk"].to_pylist(), batch["docs"]):
+                chunk = Chunk(docs)
+                yield from _asked(number, chunk.words, chunk.word_counts(), parts).to_batches()
+    return ask
+
+
+def _ask_pairs(parts: int):
+    def ask(texts: pa.Table, words: pa.Table) -> pa.Table:
+        chunk = Chunk(texts["docs"][0])
+        chunk.find_pairs(_joined(words))
+        return _asked(texts["chunk"][0].as_py(), chunk.pairs, chunk.counts(chunk.pair, len(chunk.pairs)), parts)
+    return ask
+
+
+def _score(known: int, occurrences: np.ndarray, once: np.ndarray):
+    def score(texts: pa.Table, totals: pa.Table) -> pa.Table:
+        chunk, of_pairs = Chunk(texts["docs"][0]), totals["of_pairs"]
+        words = _joined(totals.filter(pc.invert(of_pairs)))
+        chunk.find_pairs(words)
+        words = np.concatenate([words, once[:, None]], axis=1)
+        pairs = _joined(totals.filter(of_pairs)) if len(chunk.pairs) else np.zeros((2, 0), np.int64)
+        token = chunk.own(chunk.tokens)
+        own = [token, np.where(chunk.first, 1, np.roll(token, 1)), chunk.own(chunk.pair)]
+        losses = []
+        for k, share in enumerate((1, chunk.trained)):
+            token, context, both = (c[k][at] - o * share for c, at, o in zip((words, words, pairs), (chunk.tokens, chunk.before, chunk.pair), own))
+            # Both models give a word that they haven't seen the same chance, however small the target is.
+            unseen = 0.5 * max(occurrences[k], 1) / occurrences[0]
+            loss = -np.log((both + SMOOTHING * (token + unseen) / (occurrences[k] + unseen * (known + 1))) / (context + SMOOTHING))
+            losses.append(pa.array(row_sums(loss, chunk.rows, len(chunk.sizes)) / np.maximum(chunk.sizes, 1), mask=chunk.sizes == 0))
+        return pa.table([chunk.ids, pa.array(chunk.sizes), losses[1], losses[0]], ["id", "n_tokens", "target_loss", "background_loss"])
     return score
 
 
@@ -104,11 +175,17 @@ def cross_entropy_difference(docs: DataFrame, target: DataFrame, id_column: str
     """
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("string").alias("text"))
     marked = stored(target.select(F.col(id_column).cast("long").alias("id")).where("id is not null").distinct().withColumn("target", F.lit(True)), "target")
-    models = BigramModels(vocabulary(texts))
-    texts = join_stored(texts, marked, "id", "left")
-    counts = corpus_counts(texts, models.found, models.size)
-    shared = docs.sparkSession.sparkContext.broadcast((models, counts.astype(np.float32)))
-    scored = texts.mapInArrow(_score(shared), "id long, n_tokens long, target_loss double, background_loss double")
+    cut = join_stored(texts, marked, "id", "left").mapInArrow(_cut, "docs binary")
+    chunks = stored(cut.withColumn("chunk", F.monotonically_increasing_id()), "chunks")
+    parts, dealt = max(LEAST_PARTS, chunks.count()), chunks.groupBy("chunk")
+    words = stored(chunks.mapInArrow(_ask_words(parts), _ASKED).groupBy("part").applyInArrow(_add, _TOTALS), "words")
+    summary = sum((unpacked(x) for x in words.where("chunk < 0").toArrow()["totals"]), np.zeros(5, np.int64))
+    words = words.where("chunk >= 0")
+    asked = dealt.cogroup(words.groupBy("chunk")).applyInArrow(_ask_pairs(parts), _ASKED)
+    pairs = stored(asked.groupBy("part").applyInArrow(_add, _TOTALS).where("chunk >= 0"), "pairs")
+    totals = words.withColumn("of_pairs", F.lit(False)).union(pairs.withColumn("of_pairs", F.lit(True)))
+    scored = dealt.cogroup(totals.groupBy("chunk")).applyInArrow(
+        _score(int(summary[0]), summary[1:3], summary[3:]), "id long, n_tokens long, target_loss double, background_loss double")
     return scored.withColumnRenamed("id", id_column).withColumn("score", F.col("target_loss") - F.col("background_loss"))
 
 

@@ -1,10 +1,13 @@
 """Scoring, quality, language and benchmark search on small made-up corpora."""
 
+import math
 import random
 import re
+from collections import Counter
 
 import pytest
 
+from blocktables.llm import lm_scoring
 from blocktables.llm.decontamination import clean_documents, find_items
 from blocktables.llm.language_id import identify_languages, language_dictionaries
 from blocktables.llm.lm_scoring import cross_entropy_difference
@@ -35,6 +38,32 @@ def test_target_like_documents_score_lower(spark, mixed):
     assert cross_entropy_difference(mixed, target.limit(0)).count() == 403
 
 
+def test_losses_equal_those_from_exact_counts(spark, monkeypatch):
+    monkeypatch.setattr(lm_scoring, "CHUNK", 1 << 18)
+    rng = random.Random(5)
+    # So many different pairs that any table of a million buckets would mix them up, and words that occur only a few times.
+    texts = [" ".join(f"w{int(rng.paretovariate(0.35)) % 60000}" for _ in range(3000)) for _ in range(400)] + ["", "w1"]
+    chosen = set(range(0, 400, 4))
+    total = Counter(w for t in texts for w in t.split())
+    tokens = [[w if total[w] > 1 else None for w in t.split()] for t in texts]
+    grams = lambda own: Counter([*own, *zip(["<start>", *own], own), *["<start>"][:len(own)]])
+    counts = [Counter(), Counter()]
+    for k, own in enumerate(tokens):
+        for c in counts[:1 + (k in chosen)]:
+            c.update(grams(own))
+    known = sum(n > 1 for n in total.values())
+    sizes = [sum(map(len, tokens)), sum(len(tokens[k]) for k in chosen)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(6)
+    found = {r["doc_id"]: r for r in cross_entropy_difference(docs, docs.where("doc_id < 400 and doc_id % 4 = 0")).collect()}
+    assert len(found) == len(texts) and found[400]["score"] is None
+    for k in [*range(0, 400, 9), 401]:
+        own = grams(tokens[k])
+        for c, size, used, name in zip(counts, sizes, (True, k in chosen), ("background_loss", "target_loss")):
+            n, unseen = lambda x: c[x] - own[x] * used, 0.5 * size / sizes[0]
+            loss = -sum(math.log((n((a, b)) + 50 * (n(b) + unseen) / (size + unseen * (known + 1))) / (n(a) + 50)) for a, b in zip(["<start>", *tokens[k]], tokens[k]))
+            assert found[k][name] == pytest.approx(loss / len(tokens[k]))
+
+
 def test_good_documents_are_chosen(spark, mixed):
     good = mixed.where("doc_id < 300 and doc_id % 2 = 0").select("doc_id")
     chosen = {r["doc_id"] for r in resample(mixed, good).collect()}
