@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from blocktables.llm.words import slices
 from blocktables.tables import read_table
 
-#: A dictionary holds up to so many texts of up to so many characters each.
+#: A dictionary holds up to so many texts, and of each up to so many characters.
 SAMPLES, SAMPLE_CHARS = 48, 4000
 #: Texts are compressed in pieces of this size. In a longer one the text itself would soon be the better dictionary.
 PIECE = 8192
@@ -38,11 +38,12 @@ def letters(text: str | None) -> str:
 
 
 def language_dictionaries(labelled: DataFrame, samples: int = SAMPLES) -> dict[str, bytes]:
-    """Per language, `samples` of its texts, chosen by a hash of their content and joined."""
-    usable = labelled.where(F.col("lang").isNotNull() & F.length("text").between(1, SAMPLE_CHARS)).select("lang", "text", F.xxhash64("text").alias("h"))
+    """Per language, the first words of `samples` of its texts, chosen by a hash of their content and joined."""
+    usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select("lang", "text", F.xxhash64("text").alias("h"))
     chosen = usable.withColumn("k", F.row_number().over(Window.partitionBy("lang").orderBy("h", "text"))).where(F.col("k") <= samples)
+    excerpt = F.substring(F.regexp_replace("text", r"[^\p{L}\p{M}]+", " "), 1, SAMPLE_CHARS).alias("text")
     texts: dict[str, list[str]] = {}
-    for row in sorted(chosen.select("lang", "k", "text").collect()):
+    for row in sorted(chosen.select("lang", "k", excerpt).collect()):
         texts.setdefault(row["lang"], []).append(letters(row["text"]))
     return {lang: "\n".join(own).encode() for lang, own in texts.items()}
 

@@ -97,6 +97,18 @@ def test_languages_of_unseen_texts(spark):
     assert identify_languages(docs, {}).where("lang_pred <> 'und'").count() == 0
 
 
+def test_languages_with_only_long_texts_are_learned(spark):
+    rng = random.Random(7)
+    kinds = {"aa": (["the", "ing", "wh", "er"], 60), "bb": (["sch", "ung", "ei", "ver"], 3000)}
+    make = lambda lang, n: prose(rng, kinds[lang][0], n)
+    # The long texts start with digits, which tell nothing of a language.
+    labelled = [("0 " * 3000 * (lang == "bb") + make(lang, n), lang) for lang, (_, n) in kinds.items() for _ in range(10)]
+    learned = language_dictionaries(spark.createDataFrame(labelled, "text string, lang string"))
+    assert sorted(learned) == ["aa", "bb"] and 30_000 < len(learned["bb"]) <= 10 * 4001
+    docs = spark.createDataFrame([(k, make("bb", 80)) for k in range(5)], "doc_id long, text string")
+    assert {r["lang_pred"] for r in identify_languages(docs, learned).collect()} == {"bb"}
+
+
 def test_benchmark_items_are_found_wherever_brute_force_finds_them(spark):
     rng = random.Random(4)
     word = lambda: "".join(rng.choice("abcdefgh") for _ in range(rng.randint(1, 9)))
