@@ -31,27 +31,35 @@ VOID = set("area base br col embed hr img input link meta param source track wbr
 #: Elements whose content is no markup, and never part of a text.
 RAW = set("script style textarea title noscript template iframe svg math object".split())
 #: Elements around a text that are no part of it.
-BESIDE = set("nav footer aside form button select dialog menu".split())
+BESIDE = set("nav footer aside button select dialog menu".split())
 #: Words in a class, id or role that mark menus, adverts, notices, comments and the like.
 BESIDE_NAMES = set("""ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments complementary consent
 contentinfo cookie cookies copyright disqus footer form masthead menu modal nav navbar navigation newsletter notice notices pagination popup promo
 promotion recommended related replies respond search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget""".split())
+#: Of these, the ones that never name a layout around the text. Their elements can hold more prose than a short article.
+NEVER_AROUND = set("comment comments consent cookie cookies disqus replies respond".split())
+#: Marked elements are taken for a layout if less than this share of the prose stands outside them.
+LEAST_OUTSIDE = 0.1
 #: An opening tag (or any block, for p) ends an open element of these kinds.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 SCOPES = set("ul ol dl table article section main div body html blockquote".split())
 
 
-def _blocks(html: str) -> Iterator[tuple[tuple[str, ...], str, bool, int]]:
-    """Path, text, whether it stands beside the content, and characters in links, of every block in page order."""
-    stack: list[tuple[str, str, bool]] = []  # tag, name in the path, beside the content
+def _blocks(html: str) -> Iterator[tuple[tuple[str, ...], str, tuple[int, ...], int]]:
+    """Path, text, marked elements around it, and characters in links, of every block that can be content, in page order.
+
+    An element is marked, by its place in the page, if its names or its tag say that it stands beside the content, though
+    it can also be a layout around it.
+    """
+    stack: list[tuple[str, str, bool, int]] = []  # tag, name in the path, beside the content, place if marked or else -1
     parts: list[str] = []
     linked, at = 0, 0
 
     def block():
         text = " ".join("".join(parts).split())
         parts.clear()
-        if text:
-            yield tuple(name for tag, name, _ in stack if tag not in INLINE), text, any(x[2] for x in stack), linked
+        if text and not any(x[2] for x in stack):
+            yield tuple(x[1] for x in stack if x[0] not in INLINE), text, tuple(x[3] for x in stack if x[3] >= 0), linked
 
     def add(text: str):
         nonlocal linked
@@ -94,15 +102,35 @@ def _blocks(html: str) -> Iterator[tuple[tuple[str, ...], str, bool, int]]:
             continue
         names = [n for found in _NAMES.findall(rest) for n in re.split(r"[^a-z]+", "".join(found).lower()) if n] if rest else []
         inside = any(x[0] in ("article", "main") for x in stack)
-        beside = tag in BESIDE or not BESIDE_NAMES.isdisjoint(names) or bool(rest and _HIDDEN.search(rest)) or not inside and (
-            tag == "header" or "header" in names)
-        stack.append((tag, ".".join([tag, *names[:1]]), beside and tag not in ("html", "body", "article", "main")))
+        beside = tag in BESIDE or not NEVER_AROUND.isdisjoint(name for x in _NAMES.findall(rest) for name in "".join(x).lower().split()) or bool(
+            rest and _HIDDEN.search(rest)) or not inside and (tag == "header" or "header" in names)
+        marked = tag == "form" or not BESIDE_NAMES.isdisjoint(names)
+        can_be = tag not in ("html", "body", "article", "main")
+        stack.append((tag, ".".join([tag, *names[:1]]), beside and can_be, at if marked and can_be else -1))
     yield from block()
 
 
+def _layouts(blocks: list[tuple[tuple[str, ...], str, tuple[int, ...], int]]) -> set[int]:
+    """The marked elements that are a layout around the content, as hardly any prose stands outside them."""
+    # Labels and menus have no punctuation. If the page has an article or main element, its content is in there.
+    prose = [(path, marks, len(text) - links) for path, text, marks, links in blocks if links < len(text) and _PUNCTUATION.search(text)]
+    prose = [x for x in prose if any(name.split(".")[0] in ("article", "main") for name in x[0])] or prose
+    total, layouts = sum(n for _, _, n in prose), set()
+    while True:
+        inside: dict[int, int] = {}
+        for _, marks, n in prose:
+            outermost = next((m for m in marks if m not in layouts), -1)
+            inside[outermost] = inside.get(outermost, 0) + n
+        if not total or inside.pop(-1, 0) >= LEAST_OUTSIDE * total:
+            return layouts
+        layouts.add(max(inside, key=inside.get))
+
+
 def main_text(html: str | None) -> str:
     """The content blocks of a page, joined by empty lines; empty if there are none."""
-    blocks = [(path, text, links) for path, text, beside, links in _blocks(html or "") if not beside]
+    found = list(_blocks(html or ""))
+    layouts = _layouts(found) if any(marks for _, _, marks, _ in found) else set()
+    blocks = [(path, text, links) for path, text, marks, links in found if layouts.issuperset(marks)]
     if not blocks:
         return ""
     paths = list(dict.fromkeys(path for path, _, _ in blocks))

@@ -21,6 +21,10 @@ from blocktables.llm.packing import hilbert_keys, pack_documents, read_tokenizer
     ("<div class=menu>Home</div><div id=post><p>Prose, of some length.</p><p>More.</p></div><div class='comments'><p>Great, long, thoughtful reply.</p></div>",
      "Prose, of some length.\n\nMore."),
     ("<script>var a = '<p>no</p>';</script><!-- <p>no</p> --><p title='a > b'>yes<br>and <b>yes</b></p><form>Name<input></form>", "yes and yes"),
+    ("<div class='content with-sidebar'><article><p>Prose, of some length.</p></article><div class=sidebar>Ads, and more.</div></div>", "Prose, of some length."),
+    ("<form id=page><div class='no-sidebar has-comments'><p>Prose, of some length.</p><p>More.</p></div></form>", "Prose, of some length.\n\nMore."),
+    ("<article>Short, but all.</article><div class=comments><article>" + "A long, long reply. " * 20 + "</article></div>", "Short, but all."),
+    ("<form>Name<input></form>", ""),
     ("no tags at all", "no tags at all"), ("<article><p>cut o", "cut o"), ("a < b & c &lt;d&gt;", "a < b & c <d>"),
     ("", ""), (None, ""), ("<nav>only a menu</nav>", ""), ("<p", "<p"),
 ])
