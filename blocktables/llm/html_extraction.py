@@ -149,7 +149,8 @@ def main_text(html: str | None) -> str:
     # The container is the innermost article or main element around the best path, or else its parent.
     around = [k for k, name in enumerate(paths[best]) if name.split(".")[0] in ("article", "main")]
     container = paths[best][:around[-1] + 1] if around else paths[best][:-1]
-    keep = {path for k, path in enumerate(paths) if k == best or prose[k] > 0.5 and (
+    # All of an article belongs to it, also headings and sources that are links. Elsewhere links are menus.
+    keep = {path for k, path in enumerate(paths) if k == best or (around or prose[k] > 0.5) and (
         path[:len(container)] == container or not around and score[k] >= score[best] / 4)}
     return "\n\n".join(text for path, text, _ in blocks if path in keep)
 

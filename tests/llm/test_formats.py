@@ -25,6 +25,8 @@ from blocktables.llm.packing import hilbert_keys, pack_documents, read_tokenizer
     ("<form id=page><div class='no-sidebar has-comments'><p>Prose, of some length.</p><p>More.</p></div></form>", "Prose, of some length.\n\nMore."),
     ("<article>Short, but all.</article><div class=comments><article>" + "A long, long reply. " * 20 + "</article></div>", "Short, but all."),
     ("<form>Name<input></form>", ""),
+    ("<article><h2><a href=x>Title</a></h2><p>Prose, of some length.</p><ul><li><a href=y>Source</a></ul><div class=share><a href=z>Share</a></div></article>",
+     "Title\n\nProse, of some length.\n\nSource"),
     ("no tags at all", "no tags at all"), ("<article><p>cut o", "cut o"), ("a < b & c &lt;d&gt;", "a < b & c <d>"),
     ("", ""), (None, ""), ("<nav>only a menu</nav>", ""), ("<p", "<p"),
 ])
