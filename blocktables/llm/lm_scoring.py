@@ -90,6 +90,9 @@ class Chunk:
         keys = np.append(self.words, OTHER)
         self.pairs, self.pair = np.unique(mix(keys[self.before] * _STEP + keys[self.tokens]), return_inverse=True)
 
+    def pair_counts(self) -> np.ndarray:
+        return self.counts(self.pair, len(self.pairs))
+
     def own(self, found: np.ndarray) -> np.ndarray:
         """How often each token's place is found in the token's own document."""
         _, at, counts = np.unique(self.rows * (int(found.max(initial=0)) + 1) + found, return_inverse=True, return_counts=True)
@@ -107,7 +110,7 @@ def _asked(chunk: int, keys: np.ndarray, counts: np.ndarray, parts: int) -> pa.T
 
 
 def _add(asked: pa.Table) -> pa.Table:
-    """The corpus's counts of the keys that each chunk has in one part.
+    """What the rest of the corpus adds to the counts of the keys that each chunk has in one part: mostly nothing, which compresses well.
 
     A row of chunk -1 sums up the part's words: how many occur more than once, then all occurrences and those
     of words that occur once, for either model.
@@ -119,14 +122,14 @@ def _add(asked: pa.Table) -> pa.Table:
     words = totals[:, keys != START]
     summary = np.array([(words[0] > 1).sum(), *words.sum(axis=1), *words[:, words[0] == 1].sum(axis=1)], np.int64)
     ends = np.cumsum([len(x) for x in own])
-    replies = [packed(totals[:, at[end - len(x):end]]) for x, end in zip(own, ends)]
+    replies = [packed(totals[:, at[end - len(x):end]] - counts[:, end - len(x):end]) for x, end in zip(own, ends)]
     return pa.table([pa.array([*asked["chunk"].to_pylist(), -1], pa.int64()), pa.array([asked["part"][0].as_py()] * (len(own) + 1), pa.int64()),
                      pa.array([*replies, packed(summary)], pa.binary())], ["chunk", "part", "totals"])
 
 
-def _joined(totals: pa.Table) -> np.ndarray:
-    """The counts that a chunk got back, in the order of its keys."""
-    return np.concatenate([unpacked(x).reshape(2, -1) for x in totals.sort_by("part")["totals"]], axis=1)
+def _joined(totals: pa.Table, own: np.ndarray) -> np.ndarray:
+    """The corpus's counts of a chunk's keys, in their order: its own and those that it got back."""
+    return own + np.concatenate([np.zeros((2, 0), np.int64), *(unpacked(x).reshape(2, -1) for x in totals.sort_by("part")["totals"])], axis=1)
 
 
 def _ask_words(parts: int):
@@ -141,18 +144,18 @@ def _ask_words(parts: int):
 def _ask_pairs(parts: int):
     def ask(texts: pa.Table, words: pa.Table) -> pa.Table:
         chunk = Chunk(texts["docs"][0])
-        chunk.find_pairs(_joined(words))
-        return _asked(texts["chunk"][0].as_py(), chunk.pairs, chunk.counts(chunk.pair, len(chunk.pairs)), parts)
+        chunk.find_pairs(_joined(words, chunk.word_counts()))
+        return _asked(texts["chunk"][0].as_py(), chunk.pairs, chunk.pair_counts(), parts)
     return ask
 
 
 def _score(known: int, occurrences: np.ndarray, once: np.ndarray):
     def score(texts: pa.Table, totals: pa.Table) -> pa.Table:
         chunk, of_pairs = Chunk(texts["docs"][0]), totals["of_pairs"]
-        words = _joined(totals.filter(pc.invert(of_pairs)))
+        words = _joined(totals.filter(pc.invert(of_pairs)), chunk.word_counts())
         chunk.find_pairs(words)
         words = np.concatenate([words, once[:, None]], axis=1)
-        pairs = _joined(totals.filter(of_pairs)) if len(chunk.pairs) else np.zeros((2, 0), np.int64)
+        pairs = _joined(totals.filter(of_pairs), chunk.pair_counts())
         token = chunk.own(chunk.tokens)
         own = [token, np.where(chunk.first, 1, np.roll(token, 1)), chunk.own(chunk.pair)]
         losses = []
