@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blocktables.llm.storage import join_stored, stored
+from blocktables.llm.storage import join_stored, numbered, stored
 from blocktables.tables import read_table
 
 WIDTH = 5
@@ -100,9 +100,11 @@ def find_items(docs: DataFrame, items: DataFrame, id_column: str = "doc_id", tex
                        F.col("best.n").cast("long").alias("n_words"), F.col("best.similarity").alias("similarity"))
 
 
-def clean_documents(docs: DataFrame, items: DataFrame, id_column: str = "doc_id") -> DataFrame:
-    """The documents in which no item is found, with all their columns. Rows without an id stay."""
-    return join_stored(docs, stored(find_items(docs, items, id_column).select(id_column).distinct(), "leaks"), id_column, "left_anti")
+def clean_documents(docs: DataFrame, items: DataFrame, text_column: str = "text") -> DataFrame:
+    """The documents in which no item is found, with all their columns. Each row is judged by its own text, whatever its id."""
+    rows = numbered(docs)
+    leaks = find_items(rows.select("number", F.col("doc")[text_column].alias("text")), items, "number").select("number").distinct()
+    return join_stored(rows, stored(leaks, "leaks"), "number", "left_anti").select("doc.*")
 
 
 def benchmark_leaks(spark: SparkSession, tables: str) -> DataFrame:

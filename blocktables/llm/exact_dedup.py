@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blocktables.llm.storage import join_stored, stored
+from blocktables.llm.storage import join_stored, numbered, stored
 from blocktables.llm.words import slices
 from blocktables.tables import read_table
 
@@ -120,10 +120,11 @@ def exact_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: st
                        F.col("id").eqNullSafe(keep).alias("kept"), "text_sha256")
 
 
-def distinct_documents(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """The documents that stay, with all their columns. Rows without an id stay."""
-    dropped = stored(exact_duplicates(docs, id_column, text_column).where("not kept").select(id_column).distinct(), "dropped")
-    return join_stored(docs, dropped, id_column, "left_anti")
+def distinct_documents(docs: DataFrame, text_column: str = "text") -> DataFrame:
+    """Every distinct text once, with all its columns: of rows with equal texts the last stays. Ids play no part."""
+    rows = numbered(docs)
+    copies = exact_duplicates(rows.select("number", F.col("doc")[text_column].alias("text")), "number").where("not kept").select("number")
+    return join_stored(rows, stored(copies, "dropped"), "number", "left_anti").select("doc.*")
 
 
 def duplicate_documents(spark: SparkSession, tables: str) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blocktables.llm.components import components
-from blocktables.llm.storage import join_stored, stored
+from blocktables.llm.storage import join_stored, numbered, stored
 from blocktables.llm.words import mix, shingle_hashes, slices, word_hashes
 from blocktables.tables import read_table
 
@@ -149,7 +149,10 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     without words (null, empty, white space) have no shingles and link with nothing. Equal texts link.
     Rows that repeat an id are one node: all of them get the component that any of them reaches. A row
     without an id forms no link and has no component unless its equal has one. Other columns are ignored.
+    `percent` can't be below 75, since candidates are chosen for that similarity.
     """
+    if percent < 75:
+        raise ValueError("similarities below 75 percent aren't searched for")
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("string").alias("text"))
     signed = stored(texts.mapInArrow(_signatures(width), "id long, n_shingles long, set_key binary, bands array<long>"), "signatures")
     firsts = stored(signed.where("set_key is not null").groupBy("set_key").agg(F.min("id").alias("first"), F.max("n_shingles").alias("n")), "sets")
@@ -172,7 +175,8 @@ def near_duplicate_documents(spark: SparkSession, tables: str) -> DataFrame:
     return near_duplicates(read_table(spark, tables, "documents"))
 
 
-def keep_one_of_each(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """The documents with all their columns, without those that repeat one with a smaller id. Rows without an id stay."""
-    copies = near_duplicates(docs, id_column, text_column).where(F.col(id_column) > F.col("component_id")).select(id_column).distinct()
-    return join_stored(docs, stored(copies, "near-copies"), id_column, "left_anti")
+def keep_one_of_each(docs: DataFrame, text_column: str = "text") -> DataFrame:
+    """The first document of each near-duplicate component, with all its columns. Ids play no part, and texts without words all stay."""
+    rows = numbered(docs)
+    copies = near_duplicates(rows.select("number", F.col("doc")[text_column].alias("text")), "number").where("number > component_id").select("number")
+    return join_stored(rows, stored(copies, "near-copies"), "number", "left_anti").select("doc.*")

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blocktables.llm.counts import corpus_counts, row_sums
-from blocktables.llm.storage import join_stored, stored
+from blocktables.llm.storage import join_stored, numbered, stored
 from blocktables.llm.words import mix, slices, word_hashes
 from blocktables.tables import read_table
 
@@ -56,10 +56,10 @@ def _score(shared):
             single, n = found < BUCKETS, batch.num_rows
             pairs = np.bincount(rows[~single], minlength=n)
             yield pa.RecordBatch.from_arrays([
-                batch["id"], pa.array(np.bincount(rows[single], minlength=n)),
+                batch["row"], batch["id"], pa.array(np.bincount(rows[single], minlength=n)),
                 pa.array(row_sums(ratios[found[single]], rows[single], n)),
                 pa.array(row_sums(ratios[found[~single]], rows[~single], n) / np.maximum(pairs, 1))],
-                ["id", "n_words", "words", "pairs"])
+                ["row", "id", "n_words", "words", "pairs"])
     return score
 
 
@@ -76,31 +76,34 @@ def largest(rows: DataFrame, key: str, k: int, precision: int = 10_000) -> DataF
 
 
 def resample(docs: DataFrame, good: DataFrame, id_column: str = "doc_id", text_column: str = "text", examples: int = 100_000,
-             lost: float = 0.005, seed: int = 7) -> DataFrame:
+             lost: float = 0.005, seed: int = 7, row_column: str | None = None) -> DataFrame:
     """(id, log_weight) of the documents chosen as being like the good ones.
 
+    With `row_column`, a number that no two rows share, the chosen are named by it instead of their id.
+
     `good` has the ids of known good documents, of which up to `examples` (those with the smallest hash)
     are used: four fifths fit the target model, the rest set the limit, below which a share of `lost` of
     them lies. As many documents are drawn as have a weight above the limit. A weight is the lower of
     two, one by words and one by word pairs, since a few insults in good prose show only in the words.
 
-    Texts without words are never chosen, nor are rows without an id. Without any usable good document
+    Texts without words are never chosen, nor are rows without an id, unless they have such a number. Without any usable good document
     nothing is known against any text, and all with words stay. Rows that repeat an id are judged one by one.
     """
     spark = docs.sparkSession
-    texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("string").alias("text")).where("id is not null")
+    name = row_column or id_column
+    texts = docs.select(F.col(name).cast("long").alias("row"), F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("string").alias("text")).where("row is not null")
     chosen = stored(good.select(F.col(id_column).cast("long").alias("id")).where("id is not null").distinct().select(
         "id", F.xxhash64("id", F.lit(seed)).alias("h")).orderBy("h").limit(examples).select("id", (F.pmod("h", F.lit(5)) > 0).alias("target")), "examples")
     counts = corpus_counts(join_stored(texts, chosen, "id", "left", entries=examples), ngram_buckets, 2 * BUCKETS)
     shared = spark.sparkContext.broadcast(log_ratios(counts))
-    scores = stored(texts.mapInArrow(_score(shared), "id long, n_words long, words double, pairs double").where("n_words > 0"), "weights")
+    scores = stored(texts.mapInArrow(_score(shared), "row long, id long, n_words long, words double, pairs double").where("n_words > 0"), "weights")
     limits = join_stored(scores, chosen.where("not target"), "id", entries=examples).agg(
         *[F.least(F.percentile_approx(c, lost, 10_000), F.lit(-1e-3)) for c in ("words", "pairs")]).first()
     weight = F.least(*[F.col(c) / -(limit or -1e-3) for c, limit in zip(("words", "pairs"), limits)]) + 1
-    uniform = (F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(1 << 52)) + 0.5) / (1 << 52)
-    weighted = scores.select("id", (F.lit(SHARPNESS) * weight).alias("log_weight")).withColumn(
-        "key", F.col("log_weight") - F.log(-F.log(uniform)))
-    return largest(weighted, "key", weighted.where("log_weight >= 0").count()).select(F.col("id").alias(id_column), "log_weight")
+    uniform = (F.pmod(F.xxhash64("row", F.lit(seed)), F.lit(1 << 52)) + 0.5) / (1 << 52)
+    weighted = scores.select(F.col("row").alias("id"), (F.lit(SHARPNESS) * weight).alias("log_weight"), (
+        F.lit(SHARPNESS) * weight - F.log(-F.log(uniform))).alias("key"))
+    return largest(weighted, "key", weighted.where("log_weight >= 0").count()).select(F.col("id").alias(name), "log_weight")
 
 
 def good_labels(spark: SparkSession, tables: str) -> DataFrame:
@@ -114,5 +117,8 @@ def good_documents(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def keep_good(docs: DataFrame, good: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """The chosen documents with all their columns."""
-    return join_stored(docs, stored(resample(docs, good, id_column, text_column).select(id_column).distinct(), "good"), id_column, "left_semi")
+    """The chosen documents with all their columns. Each row is judged by its own text, also without an id."""
+    rows = numbered(docs)
+    texts = rows.select("number", F.col("doc")[id_column].alias("id"), F.col("doc")[text_column].alias("text"))
+    chosen = resample(texts, good.select(F.col(id_column).alias("id")), "id", row_column="number").select("number")
+    return join_stored(rows, stored(chosen, "good"), "number", "left_semi").select("doc.*")

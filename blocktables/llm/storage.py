@@ -18,6 +18,14 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """(number, doc): every row with a number of its own, so that it can be told from rows with the same id.
+
+    They are written once, because numbers given anew at each reading could differ.
+    """
+    return stored(docs.select(F.monotonically_increasing_id().alias("number"), F.struct("*").alias("doc")), "numbered")
+
+
 def join_stored(large: DataFrame, lookup: DataFrame, on: str, how: str = "inner", entries: int | None = None) -> DataFrame:
     """Join a stored lookup to a large table, without moving the large one while the lookup's counted size allows it."""
     entries = lookup.count() if entries is None else entries

@@ -104,7 +104,7 @@ def shingle_hashes(words: np.ndarray, rows: np.ndarray, width: int = 5) -> tuple
     return mix(runs[inner]), offsets
 
 
-def slices(batches: Iterator[pa.RecordBatch], text: str = "text", most: int = 1 << 24) -> Iterator[pa.RecordBatch]:
+def slices(batches: Iterator[pa.RecordBatch], text: str = "text", most: int = 1 << 22) -> Iterator[pa.RecordBatch]:
     """Cut batches so that none holds more than about `most` bytes of text, save where a single row does."""
     for batch in batches:
         sizes = pc.fill_null(pc.binary_length(batch[text]), 0).to_numpy(zero_copy_only=False)

@@ -70,7 +70,7 @@ def test_good_documents_are_chosen(spark, mixed):
     assert all(k % 2 == 0 and k < 400 for k in chosen) and len(chosen) >= 190
     assert chosen == {r["doc_id"] for r in resample(mixed.repartition(5), good).collect()}
     kept = keep_good(mixed, good)
-    assert kept.columns == mixed.columns and {r["doc_id"] for r in kept.collect()} == chosen
+    assert kept.columns == mixed.columns and {r["doc_id"] for r in kept.collect()} == chosen | {None}  # a good text without an id
     assert resample(mixed.limit(0), good).count() == 0
     assert resample(mixed, good.limit(0)).count() == 400
 
@@ -140,5 +140,6 @@ def test_benchmark_items_are_found_wherever_brute_force_finds_them(spark):
     assert {(r["doc_id"], r["item_id"]) for r in found} == expected and len(found) == len(expected) > 20
     kept = clean_documents(table, benchmark)
     assert kept.columns == table.columns
-    assert {r["doc_id"] for r in kept.collect()} == {d[0] for d in docs} - {d for d, _ in expected}
+    # The row without an id contains an item too.
+    assert {r["doc_id"] for r in kept.collect()} == {d[0] for d in docs} - {d for d, _ in expected} - {None}
     assert find_items(table.limit(0), benchmark).count() == 0 and find_items(table, benchmark.limit(0)).count() == 0
