@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from blocktables.operators import analytics as A
 from blocktables.operators import approx as AP
+from blocktables.operators import gains as GA
 from blocktables.operators import graph as G
 from blocktables.operators import market as M
 from blocktables.operators import patterns as PT
@@ -237,6 +238,11 @@ def purchases_priced_asof(spark: SparkSession, root: str) -> DataFrame:
     return M.purchases_priced_asof(loaded(spark, root, A.MARKET_PURCHASED, A.ORACLE_PRICE_UPDATED))
 
 
+def coin_gains_fifo(spark: SparkSession, root: str) -> DataFrame:
+    """Realised dollar gain per account, with coin sent matched to the oldest coin received."""
+    return GA.coin_gains_fifo(loaded(spark, root, A.COIN_DEPOSITED, A.COIN_WITHDRAWN, A.ORACLE_PRICE_UPDATED))
+
+
 def collectible_holding_periods(spark: SparkSession, root: str) -> DataFrame:
     """Who held each collectible from when until the next deposit."""
     return M.collectible_holding_periods(loaded(spark, root, A.COLLECTIBLE_DEPOSIT))

@@ -8,12 +8,15 @@ what was written.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blocktables.functions.time import day_of_log_file
 from blocktables.operators.flatten import FLAT_COLUMNS
 from blocktables.plans.daily_batch import STAGES, DailyBatch, days_between
+from blocktables.sinks import compaction
 from blocktables.sinks.files import archive_days
 from blocktables.tables import raw_event_log, scratch_dir
 
@@ -68,6 +71,17 @@ def load_typed_event_tables(spark: SparkSession, root: str, day: str | None = No
     return b.last_load_report
 
 
+def compact_event_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Load every day file into typed tables and rewrite their small files."""
+    b = _batch(spark, root, "compact", database=f"compacted_{uuid.uuid4().hex[:12]}")
+    days = data_days(spark, root)
+    b.load(days, b._registry(days[-1]))
+    # The catalog keeps names in lower case.
+    names = b.last_load_report.select("table_name", F.lower("table_name").alias("name")).distinct()
+    report = compaction.compact_event_tables(spark, b.database, b.out).withColumnRenamed("table_name", "name")
+    return report.join(names, "name").select("table_name", "date", "n_rows", "files_before", "files_after", "unchanged")
+
+
 def archive_raw_day(spark: SparkSession, root: str, day: str | None = None) -> DataFrame:
     """Archive day files (every day file by default) and verify each copy; one row per day file."""
     raw = raw_event_log(spark, root)

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -31,63 +29,32 @@ def coin_amount_quantiles_approx(loaded: DataFrame, accuracy: int = 10_000) -> D
     return q.select("event_type", *[F.col("q")[i].cast("double").alias(n) for i, n in enumerate(("p50", "p90", "p99"))])
 
 
-def heavy_hitter_payers(loaded: DataFrame, support: float = 0.01, error: float = 0.005) -> DataFrame:
-    """Payers behind at least `support` of events, with counts within `error` x n, in one pass.
+def heavy_hitter_payers(loaded: DataFrame, support: float = 0.01) -> DataFrame:
+    """Payers behind at least `support` of the events, with their counts.
 
-    Each partition counts its payers and keeps only its top k = ceil(2 / error)
-    (a payer dropped there has at most n_p / k events in it), so the merge
-    moves k rows per partition instead of every payer. Summed counts
-    undercount by at most n / k = error x n / 2; reporting est >= (support -
-    error / 2) x n keeps every heavy payer and no payer under `support - error`.
+    Tasks count their own events first, so a busy payer is a few rows in the shuffle, and exact counts cost no more than a sketch.
     """
-    k = int(math.ceil(2.0 / error))
-
-    def summarize(batches):
-        import pandas as pd
-
-        counts = None
-        total = 0
-        for pdf in batches:
-            total += len(pdf)
-            vc = pdf["payer"].value_counts(dropna=True)
-            counts = vc if counts is None else counts.add(vc, fill_value=0)
-        out = [pd.DataFrame({"payer": [None], "n": [total]})]
-        if counts is not None and len(counts):
-            top = counts.sort_values(ascending=False).head(k)
-            out.append(pd.DataFrame({"payer": top.index.astype(str), "n": top.values.astype("int64")}))
-        yield pd.concat(out, ignore_index=True)
-
-    summary = loaded.select("payer").mapInPandas(summarize, "payer string, n long")
-    merged = summary.groupBy("payer").agg(F.sum("n").alias("est_count"))
-    # At most k rows per partition remain, so one window over them is small.
-    merged = merged.withColumn("n_total", F.sum(F.when(F.col("payer").isNull(), F.col("est_count"))).over(
-        Window.partitionBy()))
-    threshold = F.lit(support - error / 2.0) * F.col("n_total")
-    return merged.where(F.col("payer").isNotNull() & (F.col("est_count") >= threshold)).select(
-        "payer", F.col("est_count").cast("bigint"))
+    counts = checkpointed(loaded.groupBy("payer").agg(F.count(F.lit(1)).alias("est_count")))
+    total = counts.agg(F.sum("est_count")).first()[0] or 0
+    return counts.where(F.col("payer").isNotNull() & (F.col("est_count") >= support * total))
 
 
 def sample_events_per_type(loaded: DataFrame, k: int = 5, seed: int = 17) -> DataFrame:
-    """Exactly min(k, n) loaded events per type, uniform without replacement.
+    """Exactly min(k, n) loaded events per type, uniform without replacement; the same for the same seed and events.
 
-    Each row draws a uniform key. Per type, only rows whose key falls under a
-    threshold sized to keep about 3(k + 10) rows survive; the k smallest keys
-    among them are the sample. A type with too few survivors (vanishingly
-    rare) is redone with no threshold, so the sample is always exact.
+    Every event draws a number from a hash of its content and of which copy it is, so that identical events are drawn
+    apart. Only hashes are counted and ranked; payloads of the events drawn are then read by their hash.
     """
     rows = loaded.select("event_type", "block_id", "tx_id", "unix_time", "payload")
-    # The key depends on the row alone, so the sample doesn't change with the partitions; exact copies share it.
-    rows = rows.withColumn("_key", (F.pmod(F.xxhash64(*rows.columns, F.lit(seed)), F.lit(1 << 52)) / F.lit(float(1 << 52))))
-    counts = checkpointed(rows.groupBy("event_type").agg(F.count(F.lit(1)).alias("_n")))
-    limits = counts.withColumn("_cut", F.least(F.lit(1.0), F.lit(3.0 * (k + 10)) / F.col("_n")))
-    cand = join_lookup(rows, limits, "event_type", "inner").where(F.col("_key") < F.col("_cut"))
-    per = cand.groupBy("event_type").agg(F.count(F.lit(1)).alias("_got"))
-    short = per.join(counts, "event_type", "right").where(
-        F.coalesce(F.col("_got"), F.lit(0)) < F.least(F.lit(k), F.col("_n"))).select("event_type")
-    if short.limit(1).count() > 0:
-        redo = join_lookup(rows, checkpointed(short), "event_type", "inner")
-        cand = cand.join(checkpointed(short), "event_type", "left_anti").unionByName(
-            redo.withColumn("_n", F.lit(None).cast("long")).withColumn("_cut", F.lit(1.0)))
-    w = Window.partitionBy("event_type").orderBy("_key", "tx_id", "unix_time", "payload")
-    return cand.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= k).select(
-        "event_type", "block_id", "tx_id", "unix_time", "payload")
+    # Hashes skip nulls, so the text names them.
+    text = F.to_json(F.struct(*rows.columns), {"ignoreNullFields": "false"})
+    rows = rows.withColumn("_row", F.unhex(F.md5(text)))
+    copies = rows.groupBy("event_type", "_row").agg(F.count(F.lit(1)).alias("n"))
+    # In blocks, so that no array holds all copies of an event.
+    drawn = copies.select("event_type", "_row", "n", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("n") - 1) / 1000))).alias("block")).select(
+        "event_type", "_row", F.explode(F.sequence(F.col("block") * 1000, F.least("n", F.col("block") * 1000 + 1000) - 1)).alias("copy"))
+    order = Window.partitionBy("event_type").orderBy(F.xxhash64("_row", "copy", F.lit(seed)), "_row", "copy")
+    chosen = drawn.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).groupBy("event_type", "_row").agg(
+        F.count(F.lit(1)).cast("int").alias("times"))
+    found = join_lookup(rows, checkpointed(chosen), ["event_type", "_row"], "inner").dropDuplicates(["event_type", "_row"])
+    return found.select("event_type", "block_id", "tx_id", "unix_time", "payload", F.explode(F.array_repeat(F.lit(1), F.col("times")))).drop("col")

@@ -164,12 +164,12 @@ def order_block_events(kept: DataFrame) -> DataFrame:
     return with_sequence(kept.select("height", "event_index"), "height", ["event_index"])
 
 
-def find_unresolved_transactions(enriched: DataFrame) -> DataFrame:
-    """Distinct (height, tx_id) whose lookup failed, with the block's events lost by truncation."""
+def find_unresolved_transactions(enriched: DataFrame, *by: str) -> DataFrame:
+    """Distinct (height, tx_id) whose lookup failed, with the block's events lost by truncation, and the block's columns `by`."""
     marked = with_first_failure(enriched).withColumn(
         "block_events", F.count(F.lit(1)).over(Window.partitionBy("height")))
     failed = marked.where(~F.col("tx_found"))
-    return failed.groupBy("height", "tx_id").agg(
+    return failed.groupBy(*by, "height", "tx_id").agg(
         F.count(F.lit(1)).alias("n_events"),
         (F.first("block_events") - F.first("first_fail")).cast("bigint").alias("lost_after"))
 
@@ -226,33 +226,42 @@ def extract_raw_log(headers: DataFrame, objects: DataFrame, transactions: DataFr
     return raw_rows(kept)
 
 
+def block_outcomes(headers: DataFrame, objects: DataFrame) -> DataFrame:
+    """Every sealed block with its record and the first `outcome` that holds: missing, undecodable, no_collections, no_events or usable."""
+    b = sealed_blocks(headers).join(decode_block_records(objects).withColumn("stored", F.lit(True)), "block_id", "left")
+    return b.withColumn("outcome", F.when(F.col("stored").isNull(), F.lit("missing"))
+                        .when(F.col("decode_error").isNotNull(), F.lit("undecodable"))
+                        .when(F.col("n_collections") <= 0, F.lit("no_collections"))
+                        .when(F.size("events") == 0, F.lit("no_events"))
+                        .otherwise(F.lit("usable")))
+
+
+def extraction_losses(headers: DataFrame, objects: DataFrame, transactions: DataFrame, days: list) -> tuple[DataFrame, DataFrame]:
+    """What extracting some days loses: (day, height, block_id, outcome) of unusable blocks, and (day, height, tx_id, n_events, lost_after)
+    of transactions whose lookup failed."""
+    blocks = block_outcomes(headers, objects_of_days(headers, objects, days)).where(F.col("day").isin([F.lit(str(d)).cast("date") for d in days]))
+    lost = blocks.where("outcome <> 'usable'").select("day", "height", "block_id", "outcome")
+    events = blocks.where("outcome = 'usable'").select("day", "height", F.explode("events").alias("e")).select("day", "height", "e.event_index", "e.tx_id")
+    return lost, find_unresolved_transactions(enrich_with_transactions(events, transactions), "day")
+
+
 def extraction_report(headers: DataFrame, objects: DataFrame, transactions: DataFrame) -> DataFrame:
     """Per UTC day of sealed blocks: blocks by first outcome, and events kept or lost."""
-    sealed = sealed_blocks(headers)
-    rec = decode_block_records(objects)
-    b = sealed.join(rec, "block_id", "left")
-    outcome = (
-        F.when(F.col("decode_error").isNull() & F.col("record_ts").isNull() & F.col("events").isNull(),
-               F.lit("missing"))
-        .when(F.col("decode_error").isNotNull(), F.lit("undecodable"))
-        .when(F.col("n_collections") <= 0, F.lit("no_collections"))
-        .when(F.size("events") == 0, F.lit("no_events"))
-        .otherwise(F.lit("usable"))
-    )
-    b = b.withColumn("outcome", outcome)
-    blocks = b.groupBy("day").agg(
+    # One narrow row per block leaves the decoding, so that no payload is decoded twice or shuffled.
+    b = block_outcomes(headers, objects).select("day", "block_id", "outcome", F.when(F.col("outcome") == "usable", F.transform(
+        "events", lambda e: F.struct(e["event_index"].alias("event_index"), e["tx_id"].alias("tx_id")))).alias("events"))
+    b = checkpointed(b)
+    looked_up = enrich_with_transactions(b.select("block_id", F.explode("events").alias("e")).select("block_id", "e.*"), transactions)
+    failed = looked_up.groupBy("block_id").agg(F.min(F.when(~F.col("tx_found"), F.col("event_index"))).alias("first_fail"))
+    events = F.coalesce(F.size("events"), F.lit(0))
+    kept = F.coalesce(F.size(F.filter("events", lambda e: F.col("first_fail").isNull() | (e["event_index"] < F.col("first_fail")))), F.lit(0))
+    counted = b.join(failed, "block_id", "left").select("day", "outcome", events.alias("events"), kept.alias("kept"))
+    return counted.groupBy("day").agg(
         F.count(F.lit(1)).alias("n_blocks"),
         *[F.count_if(F.col("outcome") == F.lit(o)).alias(o)
           for o in ("missing", "undecodable", "no_collections", "no_events", "usable")],
-        F.sum(F.when(F.col("outcome") == "usable", F.size("events")).otherwise(0)).cast("bigint").alias("events"))
-    usable = b.where(F.col("outcome") == "usable")
-    ev = usable.select("height", "day", F.explode("events").alias("e")).select(
-        "height", "day", F.col("e.event_index").alias("event_index"), F.col("e.tx_id").alias("tx_id"))
-    kept = truncate_at_failed_lookup(enrich_with_transactions(ev, transactions))
-    kept_per_day = kept.groupBy("day").agg(F.count(F.lit(1)).alias("kept"))
-    out = blocks.join(kept_per_day, "day", "left").withColumn("kept", F.coalesce(F.col("kept"), F.lit(0)).cast("bigint"))
-    return out.select("day", "n_blocks", "missing", "undecodable", "no_collections", "no_events", "usable",
-                      "events", "kept", (F.col("events") - F.col("kept")).alias("lost"))
+        F.sum("events").cast("bigint").alias("events"), F.sum("kept").cast("bigint").alias("kept"),
+        F.sum(F.col("events") - F.col("kept")).cast("bigint").alias("lost"))
 
 
 def events_kept_by_block(objects: DataFrame, transactions: DataFrame) -> DataFrame:

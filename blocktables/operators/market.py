@@ -24,37 +24,34 @@ from blocktables.operators.common import checkpointed
 ID = "decimal(38,0)"
 
 
-def purchases_priced_asof(loaded: DataFrame, pair: str = "COIN/USD") -> DataFrame:
-    """Each purchase valued at the latest quote of `pair` at or before it.
+def with_latest_quote(rows: DataFrame, quotes: DataFrame) -> DataFrame:
+    """Each row with `oracle_price`, the price of the latest quote at or before its unix_time; NULL if there is none.
 
-    An as-of join without a broadcast of the quotes: purchases and quotes are
+    An as-of join without a broadcast of the quotes: rows and quotes are
     unioned into one time-ordered stream cut into UTC hours, and a running max
-    over (unix_time, round, price) carries the latest quote onto each purchase;
-    quotes sort before purchases of the same second, so "at or before" holds.
+    over (unix_time, round, price) carries the latest quote onto each row;
+    quotes sort before rows of the same second, so "at or before" holds.
     Each hour starts from the best quote of all earlier hours, taken from a
     small one-row-per-hour table, so no window spans the whole history.
     """
-    purchases = loaded.where(F.col("event_type") == MARKET_PURCHASED).select(
-        "unix_time", "tx_id", amount("fields", "id", ID).alias("listing_id"), amount("fields", "price").alias("price"))
-    quotes = oracle_quotes(loaded).where(F.col("pair") == F.lit(pair))
-    q_key = F.struct(F.col("unix_time"), F.col("round"), F.col("price"))
-    quote_type = "struct<unix_time:bigint,round:decimal(38,0),price:decimal(19,8)>"
-
-    stream = purchases.select(
-        "unix_time", F.lit(1).alias("kind"), "tx_id", "listing_id", "price", F.lit(None).cast(quote_type).alias("quote"),
-    ).unionByName(quotes.select(
-        "unix_time", F.lit(0).alias("kind"), F.lit(None).cast("string").alias("tx_id"),
-        F.lit(None).cast(ID).alias("listing_id"), F.lit(None).cast("decimal(20,8)").alias("price"),
-        q_key.alias("quote"))).withColumn("hour", F.floor(F.col("unix_time") / F.lit(3600)))
-
+    quote = F.struct("unix_time", "round", "price")
+    types = quotes.select(quote.alias("q")).schema["q"].dataType, rows.select(F.struct("*").alias("r")).schema["r"].dataType
+    stream = rows.select("unix_time", F.lit(1).alias("kind"), F.struct("*").alias("row"), F.lit(None).cast(types[0]).alias("quote")).union(
+        quotes.select("unix_time", F.lit(0), F.lit(None).cast(types[1]), quote)).withColumn("hour", F.floor(F.col("unix_time") / F.lit(3600)))
     per_hour = stream.groupBy("hour").agg(F.max("quote").alias("best"))
     carry = per_hour.select("hour", F.max("best").over(
         Window.orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)).alias("carried"))
     w = Window.partitionBy("hour").orderBy("unix_time", "kind", "quote").rowsBetween(Window.unboundedPreceding, 0)
     priced = stream.withColumn("in_hour", F.max("quote").over(w)).where(F.col("kind") == 1).join(carry, "hour", "left")
-    oracle = F.coalesce(F.col("in_hour"), F.col("carried"))["price"]
-    return priced.select("unix_time", "tx_id", "listing_id", "price", oracle.alias("oracle_price"),
-                         exact_product(F.col("price"), oracle).alias("usd_value"))
+    return priced.select("row.*", F.coalesce(F.col("in_hour"), F.col("carried"))["price"].alias("oracle_price"))
+
+
+def purchases_priced_asof(loaded: DataFrame, pair: str = "COIN/USD") -> DataFrame:
+    """Each purchase valued at the latest quote of `pair` at or before it."""
+    purchases = loaded.where(F.col("event_type") == MARKET_PURCHASED).select(
+        "unix_time", "tx_id", amount("fields", "id", ID).alias("listing_id"), amount("fields", "price").alias("price"))
+    priced = with_latest_quote(purchases, oracle_quotes(loaded).where(F.col("pair") == F.lit(pair)))
+    return priced.withColumn("usd_value", exact_product(F.col("price"), F.col("oracle_price")))
 
 
 def exact_product(price: Column, rate: Column) -> Column:

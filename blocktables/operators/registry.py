@@ -109,18 +109,28 @@ def event_type_names(raw: DataFrame) -> DataFrame:
     return named.withColumn("collides", F.count(F.lit(1)).over(w) > 1)
 
 
-def dataset_manifest(flat: DataFrame, schema_name: str = "test") -> DataFrame:
-    """Event tables to publish: one row per event type with row count and date span."""
-    agg = flat.groupBy("event_type").agg(
+def dataset_manifest_by_file(flat: DataFrame, schema_name: str = "test") -> DataFrame:
+    """The event tables' rows and date span, for each day file on its own."""
+    agg = flat.groupBy("log_file", "event_type").agg(
         F.count(F.lit(1)).alias("n_rows"), F.min("date").alias("first_date"), F.max("date").alias("last_date"))
     return agg.select(
-        "event_type", F.lit(schema_name).alias("schema_name"),
+        "log_file", "event_type", F.lit(schema_name).alias("schema_name"),
         N.table_name(F.col("event_type")).alias("table_name"),
         N.dataset_name(F.col("event_type")).alias("dataset_name"),
         "n_rows", "first_date", "last_date",
     )
 
 
+def merge_manifests(by_file: DataFrame) -> DataFrame:
+    return by_file.groupBy("event_type", "schema_name", "table_name", "dataset_name").agg(
+        F.sum("n_rows").alias("n_rows"), F.min("first_date").alias("first_date"), F.max("last_date").alias("last_date"))
+
+
+def dataset_manifest(flat: DataFrame, schema_name: str = "test") -> DataFrame:
+    """Event tables to publish: one row per event type with row count and date span."""
+    return merge_manifests(dataset_manifest_by_file(flat, schema_name))
+
+
 def shared_dataset_names(manifest: DataFrame) -> DataFrame:
     """The dataset names that more than one event type has, with these types and their rows."""
     return manifest.groupBy("dataset_name").agg(

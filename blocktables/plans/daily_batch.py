@@ -7,6 +7,8 @@ marker per (day, stage). A stopped run resumes at the first incomplete stage
 of each day; a completed day is skipped. Layout under `out`:
 
     raw/log_file=<D>.tsv/            extracted raw log, headerless TSV
+    lost_blocks/log_file=<D>.tsv/    sealed blocks without events in the raw log, and why
+    unresolved/log_file=<D>.tsv/     transactions whose lookup failed, and the events lost by that
     flat/log_file=<D>.tsv/event_type=<T>/      flattened rows, Parquet
     rejects/log_file=<D>.tsv/        quarantine of rejected rows
     tables/                          typed tables of database `database`
@@ -28,9 +30,10 @@ from pyspark.sql.utils import AnalysisException
 
 from blocktables.functions.time import date_of_seconds, day_of_log_file, log_file_name, parse_day
 from blocktables.operators.checks import with_reasons
-from blocktables.operators.extract import extract_raw_log
+from blocktables.operators.extract import extract_raw_log, extraction_losses
 from blocktables.operators.flatten import FLAT_COLUMNS, FLAT_SCHEMA, flattened, parse_events
-from blocktables.operators.registry import build_create_table_ddl, dataset_manifest, infer_event_schemas
+from blocktables.operators.registry import (
+    build_create_table_ddl, daily_field_stats, dataset_manifest_by_file, merge_field_stats, merge_manifests, resolve_columns)
 from blocktables.operators.common import checkpointed
 from blocktables.sinks.files import archive_days, export_lines, write_ddl_script
 from blocktables.sinks.tables import load_event_tables
@@ -58,6 +61,7 @@ class DailyBatch:
         self.strip_markers = strip_markers
         self.last_load_report = None
         self.last_extracted = None
+        self._known = None
 
     # -- completion markers -------------------------------------------------
     def completed(self) -> dict[tuple[str, str], int]:
@@ -80,10 +84,16 @@ class DailyBatch:
     def _raw_days(self, days: list[str]) -> DataFrame:
         return self._raw().where(F.col("log_file").isin([log_file_name(d) for d in days]))
 
+    def _stats(self, through: str) -> DataFrame:
+        """Field statistics of each day file up to and including `through`; the log is parsed once for all days asked for."""
+        if self._known is None or self._known[0] < through:
+            upto = self._raw().where(day_of_log_file(F.col("log_file")) <= F.lit(through).cast("date"))
+            self._known = through, checkpointed(daily_field_stats(flattened(parse_events(upto))))
+        return self._known[1].where(F.col("day") <= F.lit(through).cast("date"))
+
     def _registry(self, through: str) -> DataFrame:
         """Registry over all rows of day files up to and including `through`."""
-        upto = self._raw().where(day_of_log_file(F.col("log_file")) <= F.lit(through).cast("date"))
-        return checkpointed(infer_event_schemas(flattened(parse_events(upto))))
+        return checkpointed(resolve_columns(merge_field_stats(self._stats(through))))
 
     def _counts_by_file(self, df: DataFrame, days: list[str]) -> dict[str, int]:
         got = {r["log_file"]: r["n"] for r in df.groupBy("log_file").agg(F.count(F.lit(1)).alias("n")).collect()}
@@ -109,8 +119,11 @@ class DailyBatch:
 
     # -- stages ---------------------------------------------------------------
     def extract(self, days: list[str]) -> dict[str, int]:
-        rows = extract_raw_log(block_headers(self.spark, self.tables_root), block_objects(self.spark, self.tables_root),
-                               block_transactions(self.spark, self.tables_root), days=days)
+        inputs = [read(self.spark, self.tables_root) for read in (block_headers, block_objects, block_transactions)]
+        rows = extract_raw_log(*inputs, days=days)
+        for name, losses in zip(("lost_blocks", "unresolved"), extraction_losses(*inputs, days)):
+            self._write_days(checkpointed(losses.withColumn("log_file", F.concat(F.col("day").cast("string"), F.lit(".tsv"))).drop("day")),
+                             f"{self.out}/{name}", days)
         rows = checkpointed(rows.withColumn("log_file", F.concat(F.col("day").cast("string"), F.lit(".tsv"))))
         # Lines in (height, event_index) order: range-partitioned and sorted before writing.
         ordered = rows.orderBy("log_file", "height", "event_index")
@@ -158,21 +171,24 @@ class DailyBatch:
                          by=["export_name"])
         return self._counts_by_file(lines, days)
 
-    def ddl(self, days: list[str], registry: DataFrame) -> dict[str, int]:
-        ddl = checkpointed(build_create_table_ddl(registry, self.database))
-        n = ddl.count()
-        for d in days:
-            write_ddl_script(ddl, f"{self.out}/ddl/{d}")
-        return {d: n for d in days}
+    def ddl(self, days: list[str]) -> dict[str, int]:
+        """Each day's statements have the columns known by that day, whichever days run together."""
+        counts = {}
+        for day in days:
+            ddl = checkpointed(build_create_table_ddl(self._registry(day), self.database))
+            write_ddl_script(ddl, f"{self.out}/ddl/{day}")
+            counts[day] = ddl.count()
+        return counts
 
     def manifest(self, days: list[str]) -> dict[str, int]:
-        last = max(days)
+        """The manifest covers all days that have ever run, so that running an earlier one again loses nothing."""
+        last = max([*days, *(day for day, stage in self.completed() if stage == "publish_dataset_manifest")])
         upto = self._raw().where(day_of_log_file(F.col("log_file")) <= F.lit(last).cast("date"))
-        m = checkpointed(dataset_manifest(flattened(parse_events(upto)), self.database))
+        by_file = checkpointed(dataset_manifest_by_file(flattened(parse_events(upto)), self.database))
         # The manifest is keyed by event type and rewritten whole, so a rerun registers nothing twice.
-        m.write.mode("overwrite").parquet(f"{self.out}/manifest")
-        n = m.count()
-        return {d: n for d in days}
+        merge_manifests(by_file).write.mode("overwrite").parquet(f"{self.out}/manifest")
+        first = [r["first"] for r in by_file.groupBy("event_type").agg(F.min("log_file").alias("first")).collect()]
+        return {d: sum(f <= log_file_name(d) for f in first) for d in days}
 
     def archive(self, days: list[str]) -> dict[str, int]:
         report = archive_days(self._raw_days(days), f"{self.out}/archive").collect()
@@ -192,8 +208,7 @@ class DailyBatch:
             pending = [d for d in days if (d, stage) not in done]
             if not pending:
                 continue
-            if registry is None and stage in ("check_event_rows", "load_typed_event_tables", "export_type_files",
-                                              "build_create_table_ddl"):
+            if registry is None and stage in ("check_event_rows", "load_typed_event_tables", "export_type_files"):
                 registry = self._registry(max(days))
             counts = {
                 "extract_day_raw_log": lambda: self.extract(pending),
@@ -201,7 +216,7 @@ class DailyBatch:
                 "check_event_rows": lambda: self.check(pending, registry),
                 "load_typed_event_tables": lambda: self.load(pending, registry),
                 "export_type_files": lambda: self.export(pending, registry),
-                "build_create_table_ddl": lambda: self.ddl(pending, registry),
+                "build_create_table_ddl": lambda: self.ddl(pending),
                 "publish_dataset_manifest": lambda: self.manifest(pending),
                 "archive_raw_day": lambda: self.archive(pending),
             }[stage]()

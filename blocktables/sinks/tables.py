@@ -76,6 +76,11 @@ def types_by_table(event_types) -> dict[str, list[str]]:
     return found
 
 
+def event_tables(spark: SparkSession, database: str) -> list[str]:
+    """The tables of a database, by name."""
+    return sorted(t.name for t in spark.catalog.listTables(database) if not t.isTemporary)
+
+
 def load_event_tables(loaded_flat: DataFrame, registry: DataFrame, database: str, location: str,
                       days: list[str], parallelism: int = 8) -> DataFrame:
     """Load loaded events into their typed tables and report (table_name, date, n_rows, n_values).
@@ -114,12 +119,20 @@ def load_event_tables(loaded_flat: DataFrame, registry: DataFrame, database: str
         for day in (set(days) & held) - filled:
             spark.sql(f"ALTER TABLE {target} DROP IF EXISTS PARTITION (`Date` = DATE'{day}')")
 
+    def clear(table: str) -> None:
+        """Drop the days from the table of a type that no longer occurs."""
+        held = {r[0].split("=", 1)[1] for r in spark.sql(f"SHOW PARTITIONS {_q(database)}.{_q(table)}").collect()}
+        for day in set(days) & held:
+            spark.sql(f"ALTER TABLE {_q(database)}.{_q(table)} DROP IF EXISTS PARTITION (`Date` = DATE'{day}')")
+
     # Inserts follow the session's mode, whatever their own options say.
     mode = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
         with ThreadPoolExecutor(max_workers=parallelism) as pool:
             list(pool.map(load, sorted(by_type)))
+            current = {table_name_py(t).lower() for t in by_type}
+            list(pool.map(clear, [t for t in event_tables(spark, database) if t.lower() not in current]))
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", mode)
 

@@ -49,6 +49,55 @@ def test_a_rerun_over_days_replaces_them_whole(spark):
                 r[8][:10] for r in rows if r[6].endswith(name))
 
 
+def with_blocks(spark, root, days):
+    """Adds made-up blocks: each day one whose second event has an unknown transaction, and one without a stored object."""
+    headers, objects = [], []
+    for day in days:
+        name, at = f"{day:064x}", f"2026-03-{day:02}T10:00:00Z"
+        headers += [(10 * day, name, at), (10 * day + 1, f"{day:063x}f", at)]
+        events = [{"tx_id": tx, "type": "E", "event_index": k, "payload": "{}"} for k, tx in enumerate(["known", "lost", "known"])]
+        objects.append((f"/store/{name}.json", at, json.dumps({"block_id": name, "height": 10 * day, "timestamp": at, "events": events})))
+    spark.createDataFrame(headers, "height long, block_id string, ts string").selectExpr(
+        "height", "block_id", "cast(ts as timestamp) ts", "1 as n_collections", "true as sealed", "cast(ts as timestamp) fetched_at").write.parquet(f"{root}/block_headers.parquet")
+    spark.createDataFrame(objects, "path string, at string, content string").selectExpr(
+        "path", "cast(at as timestamp) modified_at", "length(content) size_bytes", "cast(content as binary) content").write.parquet(f"{root}/block_objects.parquet")
+    spark.sql("select 'known' tx_id, 'p' proposer, 'q' payer, array('a', 'b') authorizers, 1L gas_limit").write.parquet(f"{root}/block_transactions.parquet")
+
+
+def outputs(spark, out, database):
+    """What the batch left: manifest, statements of each day, tables and losses."""
+    manifest = sorted(map(str, spark.read.parquet(f"{out}/manifest").collect()))
+    ddl = {day: [r["value"].replace(database, "db") for r in spark.read.text(f"{out}/ddl/2026-03-0{day}").collect()] for day in (1, 2)}
+    tables = {t.name: sorted(map(str, spark.table(f"{database}.{t.name}").collect())) for t in spark.catalog.listTables(database) if not t.isTemporary}
+    losses = [sorted(map(str, spark.read.parquet(f"{out}/{name}").collect())) for name in ("lost_blocks", "unresolved")]
+    return [x.replace(database, "db") for x in manifest], ddl, tables, losses
+
+
+def test_days_leave_the_same_in_any_order(spark):
+    rows = [event("A.1.X.Both", 1), event("A.1.X.Both", 2, more="1.5"), event("A.1.X.Late", 2), event("A.1.X.Early", 1)]
+    left = []
+    for k, runs in enumerate(([[1, 2]], [[2], [1]])):
+        out, database = tempfile.mkdtemp(prefix="batch-"), f"order_{k}"
+        for days in runs:
+            batch = batch_over(spark, rows, out, database)
+            with_blocks(spark, batch.tables_root, (1, 2))
+            done = batch.run([f"2026-03-0{d}" for d in days]).collect()
+            assert all(r["done"] for r in done)
+        left.append(outputs(spark, out, database))
+    assert left[0] == left[1]
+    manifest, ddl, _, losses = left[0]
+    assert len(manifest) == 3 and len(ddl[1]) == 2 and len(ddl[2]) == 3 and not any("more" in x for x in ddl[1])
+    assert [len(x) for x in losses] == [2, 2] and all("missing" in x for x in losses[0]) and all("lost_after=2" in x for x in losses[1])
+
+
+def test_a_type_that_left_the_log_leaves_no_rows(spark):
+    out = tempfile.mkdtemp(prefix="batch-")
+    for rows in ([event("A.1.X.Stays", 1), event("A.1.X.Leaves", 1)], [event("A.1.X.Stays", 1)]):
+        batch = batch_over(spark, rows, out, "left_test")
+        batch.load(["2026-03-01"], batch._registry("2026-03-01"))
+    assert spark.table("left_test.A_1_X_Stays").count() == 1 and spark.table("left_test.A_1_X_Leaves").count() == 0
+
+
 def test_types_that_would_share_a_table_stop_the_load(spark):
     parsed = parse_events(spark.createDataFrame([event("A.1.X.Same", 1), event("A.1.X.SAME", 1)], COLUMNS))
     from blocktables.operators.registry import infer_event_schemas
