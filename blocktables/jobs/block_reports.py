@@ -8,7 +8,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from blocktables.operators import analytics as A
 from blocktables.operators import extract as X
+from blocktables.operators.patterns import event_order_faults
 from blocktables.sources.block_store import decode_block_records as _decode
 from blocktables.sources.block_store import list_block_objects
 from blocktables.tables import block_headers, block_objects, block_transactions
@@ -130,3 +132,16 @@ def extraction_report(spark: SparkSession, root: str) -> DataFrame:
 def find_days_to_rerun(spark: SparkSession, root: str) -> DataFrame:
     """Days whose nightly run missed blocks that came after it."""
     return X.find_days_to_rerun(block_headers(spark, root), block_objects(spark, root), block_transactions(spark, root))
+
+
+#: The steps that moving a token takes, by kind of token.
+TOKEN_MOVES = {
+    "coin": [A.COIN_WITHDRAWN, A.COIN_DEPOSITED],
+    "collectible": [A.COLLECTIBLE_WITHDRAW, A.COLLECTIBLE_DEPOSIT],
+}
+
+
+def event_order_patterns(spark: SparkSession, root: str) -> DataFrame:
+    """Transactions whose events skip, repeat or swap the steps of moving a token."""
+    events = X.extract_raw_log(block_headers(spark, root), block_objects(spark, root), block_transactions(spark, root))
+    return event_order_faults(events, TOKEN_MOVES)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from blocktables.operators import analytics as A
 from blocktables.operators import approx as AP
+from blocktables.operators import clusters as CL
 from blocktables.operators import gains as GA
 from blocktables.operators import graph as G
 from blocktables.operators import market as M
@@ -248,6 +249,16 @@ def collectible_holding_periods(spark: SparkSession, root: str) -> DataFrame:
     return M.collectible_holding_periods(loaded(spark, root, A.COLLECTIBLE_DEPOSIT))
 
 
+def account_activity_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Accounts clustered by what they do and how busily."""
+    return CL.account_clusters(loaded(spark, root))
+
+
+def account_communities(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of accounts that send coin mostly among themselves."""
+    return G.communities(checkpointed(G.coin_transfer_edges(loaded(spark, root, A.COIN_DEPOSITED, A.COIN_WITHDRAWN))))
+
+
 def daily_active_accounts_approx(spark: SparkSession, root: str) -> DataFrame:
     """Approximate distinct active accounts per day."""
     return AP.daily_active_accounts_approx(loaded(spark, root))

@@ -24,6 +24,7 @@ MARKET_PURCHASED = "A.0d2f4b6c8e1a3c5f.Market.Purchased"
 MARKET_LISTING_CREATED = "A.0d2f4b6c8e1a3c5f.Market.ListingCreated"
 MARKET_LISTING_REMOVED = "A.0d2f4b6c8e1a3c5f.Market.ListingRemoved"
 COLLECTIBLE_MINTED = "A.3e5a7c9b1d2f4e60.Collectibles.Minted"
+COLLECTIBLE_WITHDRAW = "A.3e5a7c9b1d2f4e60.Collectibles.Withdraw"
 COLLECTIBLE_DEPOSIT = "A.3e5a7c9b1d2f4e60.Collectibles.Deposit"
 COLLECTIBLE_BURNED = "A.3e5a7c9b1d2f4e60.Collectibles.Burned"
 ORACLE_PRICE_UPDATED = "A.6a8c0e2b4d7f9a13.Oracle.PriceUpdated"

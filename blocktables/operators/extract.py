@@ -201,6 +201,20 @@ def raw_rows(kept: DataFrame) -> DataFrame:
     )
 
 
+def sealed_events(headers: DataFrame, objects: DataFrame, days: list | None = None) -> DataFrame:
+    """The events of usable sealed blocks whose header day is in `days` (all days when None), before any lookup."""
+    if days is not None:
+        objects = objects_of_days(headers, objects, days)
+    joined = join_block_records(headers, objects).where("ever_sealed").withColumn(
+        "day", date_of_timestamp(F.col("ts")))
+    if days is not None:
+        joined = joined.where(F.col("day").isin([F.lit(str(d)).cast("date") for d in days]))
+    return usable_blocks(joined).select(
+        "height", "block_id", "record_ts", "day", F.explode("events").alias("e")).select(
+        "height", F.col("e.event_index").alias("event_index"), "block_id", F.col("e.tx_id").alias("tx_id"),
+        F.col("e.type").alias("event_type"), F.col("e.payload").alias("payload"), "record_ts", "day")
+
+
 def extract_raw_log(headers: DataFrame, objects: DataFrame, transactions: DataFrame,
                     days: list | None = None, on_missing_tx: str = "truncate") -> DataFrame:
     """Raw event rows of sealed blocks whose header day is in `days` (all days when None).
@@ -211,17 +225,7 @@ def extract_raw_log(headers: DataFrame, objects: DataFrame, transactions: DataFr
     """
     if on_missing_tx not in ("truncate", "drop"):
         raise ValueError(f"on_missing_tx must be 'truncate' or 'drop', not {on_missing_tx!r}")
-    if days is not None:
-        objects = objects_of_days(headers, objects, days)
-    joined = join_block_records(headers, objects).where("ever_sealed").withColumn(
-        "day", date_of_timestamp(F.col("ts")))
-    if days is not None:
-        joined = joined.where(F.col("day").isin([F.lit(str(d)).cast("date") for d in days]))
-    ev = usable_blocks(joined).select(
-        "height", "block_id", "record_ts", "day", F.explode("events").alias("e")).select(
-        "height", F.col("e.event_index").alias("event_index"), "block_id", F.col("e.tx_id").alias("tx_id"),
-        F.col("e.type").alias("event_type"), F.col("e.payload").alias("payload"), "record_ts", "day")
-    enriched = enrich_with_transactions(ev, transactions)
+    enriched = enrich_with_transactions(sealed_events(headers, objects, days), transactions)
     kept = truncate_at_failed_lookup(enriched) if on_missing_tx == "truncate" else drop_failed_transactions(enriched)
     return raw_rows(kept)
 

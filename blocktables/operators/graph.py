@@ -140,3 +140,27 @@ def reach_from(edges: DataFrame, source: str) -> DataFrame:
         visited = checkpointed(visited.unionByName(nxt))
         frontier = nxt
     return visited.where(F.col("address") != F.lit(source))
+
+
+def communities(edges: DataFrame, max_rounds: int = 50) -> DataFrame:
+    """(address, community, size): groups of accounts that send coin mostly among themselves, by label propagation.
+
+    Every account starts with its own label. In each round all take the label with the most votes around them, ties to the
+    smallest: a neighbour votes with the number of transfers between the two, and an account for its own label with its
+    heaviest edge. Rounds end when no label changes, or after `max_rounds`. A community is named after its smallest account.
+    """
+    e = graph_edges(edges)
+    both = checkpointed(e.select("src", "dst", "w").union(e.select("dst", "src", "w")).groupBy("src", "dst").agg(F.sum("w").alias("w")))
+    own = checkpointed(both.groupBy("src").agg(F.max("w").alias("own")))
+    labels = own.select(F.col("src").alias("address"), F.col("src").alias("label"))
+    for _ in range(max_rounds):
+        votes = both.join(labels, both["src"] == labels["address"]).select(F.col("dst").alias("to"), "label", "w").union(
+            own.join(labels, own["src"] == labels["address"]).select("src", "label", "own"))
+        votes = votes.groupBy("to", "label").agg(F.sum("w").alias("votes"))
+        chosen = votes.groupBy(F.col("to").alias("address")).agg(F.min_by("label", F.struct(-F.col("votes"), "label")).alias("new"))
+        step = checkpointed(chosen.join(labels, "address"))
+        labels = step.select("address", F.col("new").alias("label"))
+        if step.where("new <> label").isEmpty():
+            break
+    named = labels.groupBy("label").agg(F.min("address").alias("community"), F.count(F.lit(1)).alias("size"))
+    return labels.join(named, "label").select("address", "community", "size")

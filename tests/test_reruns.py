@@ -147,3 +147,37 @@ def test_only_whole_values_are_accepted(spark):
             parse_day(day)
     price = spark.sql("select 12345678901.12345678BD as price, 1.00000003BD as rate").select(exact_product(F.col("price").cast("decimal(20,8)"), F.col("rate"))).first()[0]
     assert str(price) == "12345679271.49382381"
+
+
+def test_events_wait_for_their_transactions_in_any_order(spark):
+    import random
+
+    from blocktables.operators.extract import extract_raw_log
+    from blocktables.streaming.streams import enrichment_stream
+
+    rng, root = random.Random(5), tempfile.mkdtemp(prefix="arrivals-")
+    headers, objects = [], []
+    for height in range(12):
+        events = [{"tx_id": f"t{rng.randrange(30)}", "type": "E", "event_index": k, "payload": f"{k}"} for k in range(4)]
+        name, at = f"{height:064x}", "2026-03-01T10:00:00Z"
+        headers.append((height, name))
+        objects.append((f"/store/{name}.json", json.dumps({"block_id": name, "height": height, "timestamp": at, "events": events})))
+    headers = spark.createDataFrame(headers, "height long, block_id string").selectExpr(
+        "*", "timestamp'2026-03-01 10:00:00Z' ts", "1 n_collections", "true sealed", "timestamp'2026-03-01 11:00:00Z' fetched_at")
+    objects = spark.createDataFrame(objects, "path string, content string").selectExpr(
+        "path", "timestamp'2026-03-01 10:00:00Z' modified_at", "length(content) size_bytes", "cast(content as binary) content")
+    known = [f"t{k}" for k in range(30) if k not in (7, 8)]
+    rng.shuffle(known)
+    known = spark.createDataFrame([(t, "p", "q", ["a", "b"], 1, k % 3) for k, t in enumerate(known + known[:4])],
+                                  "tx_id string, proposer string, payer string, authorizers array<string>, gas_limit long, part int")
+    released = set()
+    for part in range(3):  # a restart after each arrival
+        if part < 2:
+            objects.where(f"crc32(path) % 2 = {part}").coalesce(1).write.mode("append").parquet(f"{root}/blocks")
+        known.where(f"part = {part}").drop("part").coalesce(1).write.mode("append").parquet(f"{root}/transactions")
+        rows, awaited = enrichment_stream(spark, f"{root}/blocks", f"{root}/transactions", headers, f"{root}/out", f"{root}/state")
+        found = [tuple(r) for r in rows.collect()]
+        assert released <= set(found) and len(found) == len(set(found))
+        released = set(found)
+    assert released == {tuple(r) for r in extract_raw_log(headers, objects, known).select(*rows.columns).collect()}
+    assert {r["tx_id"] for r in awaited.collect()} <= {"t7", "t8"} and awaited.count() > 0
