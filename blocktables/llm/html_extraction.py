@@ -21,15 +21,16 @@ from blocktables.llm.words import slices
 from blocktables.tables import read_table
 
 _TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>|<(/?)([a-zA-Z][^\s/>]*)([^>]*)>""", re.S)
-_NAMES = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+_NAMES = re.compile(r"""(?:^|\s)(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _HIDDEN = re.compile(r"""(?:^|\s)hidden(?:[\s=/]|$)|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.I)
 _PUNCTUATION = re.compile(r"[.,;:!?。、，；：！？]")
 
 #: Elements inside a line of text; every other element starts and ends a block.
-INLINE = set("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q ruby rt rp s samp small span strike strong sub sup time tt u var wbr".split())
+INLINE = set("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q ruby rt rp s samp small span strike strong sub sup time tt u var wbr".split()) | set(
+    "math semantics mrow mi mn mo ms mtext mfrac msqrt mroot msup msub msubsup munder mover munderover mtable mtr mtd mstyle mspace mpadded mfenced".split())
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose content is no markup, and never part of a text.
-RAW = set("script style textarea title noscript template iframe svg math object".split())
+RAW = set("script style textarea title noscript template iframe svg object annotation annotation-xml".split())
 #: Elements around a text that are no part of it.
 BESIDE = set("nav footer aside button select dialog menu".split())
 #: Words in a class, id or role that mark menus, adverts, notices, comments and the like.
@@ -43,6 +44,9 @@ LEAST_OUTSIDE = 0.1
 #: An opening tag (or any block, for p) ends an open element of these kinds.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 SCOPES = set("ul ol dl table article section main div body html blockquote".split())
+HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
+#: Elements nested deeper are read as if they stood side by side, as browsers do.
+DEEPEST = 512
 
 
 def _blocks(html: str) -> Iterator[tuple[tuple[str, ...], str, tuple[int, ...], int]]:
@@ -51,24 +55,26 @@ def _blocks(html: str) -> Iterator[tuple[tuple[str, ...], str, tuple[int, ...],
     An element is marked, by its place in the page, if its names or its tag say that it stands beside the content, though
     it can also be a layout around it.
     """
-    stack: list[tuple[str, str, bool, int]] = []  # tag, name in the path, beside the content, place if marked or else -1
+    # Tag, name in the path, place if marked or else -1; and whether it or an element around it is beside the content, in an article and in a link.
+    stack: list[tuple[str, str, int, bool, bool, bool]] = []
     parts: list[str] = []
-    linked, at = 0, 0
+    linked, at, last = 0, 0, html.rfind(">")
+    html = html[:last + 1] + html[last + 1:].split("<!--", 1)[0]
 
     def block():
         text = " ".join("".join(parts).split())
         parts.clear()
-        if text and not any(x[2] for x in stack):
-            yield tuple(x[1] for x in stack if x[0] not in INLINE), text, tuple(x[3] for x in stack if x[3] >= 0), linked
+        if text and not (stack and stack[-1][3]):
+            yield tuple(x[1] for x in stack if x[0] not in INLINE), text, tuple(x[2] for x in stack if x[2] >= 0), linked
 
     def add(text: str):
         nonlocal linked
         text = unescape(text)
         parts.append(text)
-        linked += len(text.strip()) if any(x[0] == "a" for x in stack) else 0
+        linked += len(text.strip()) if stack and stack[-1][5] else 0
 
     while at < len(html):
-        m = _TAG.search(html, at)
+        m = _TAG.search(html, at) if at <= last else None
         add(html[at:m.start() if m else len(html)])
         if not m:
             break
@@ -100,13 +106,20 @@ def _blocks(html: str) -> Iterator[tuple[tuple[str, ...], str, tuple[int, ...],
                 break
         if tag in VOID:
             continue
-        names = [n for found in _NAMES.findall(rest) for n in re.split(r"[^a-z]+", "".join(found).lower()) if n] if rest else []
-        inside = any(x[0] in ("article", "main") for x in stack)
-        beside = tag in BESIDE or not NEVER_AROUND.isdisjoint(name for x in _NAMES.findall(rest) for name in "".join(x).lower().split()) or bool(
-            rest and _HIDDEN.search(rest)) or not inside and (tag == "header" or "header" in names)
-        marked = tag == "form" or not BESIDE_NAMES.isdisjoint(names)
+        given = [(kind.lower(), "".join(x).lower()) for kind, *x in _NAMES.findall(rest)] if rest else []
+        names = [n for _, x in given for n in re.split(r"[^a-z]+", x) if n]
+        # An id can be made from a heading's words, such as related-work, and then says nothing about its place.
+        telling = [n for kind, x in given for own in [[n for n in re.split(r"[^a-z]+", x) if n]] for n in own if kind != "id" or BESIDE_NAMES.issuperset(own)]
+        above = stack[-1] if stack else ("", "", -1, False, False, False)
+        beside = tag in BESIDE or not NEVER_AROUND.isdisjoint(name for _, x in given for name in x.split()) or bool(
+            rest and _HIDDEN.search(rest)) or not above[4] and (tag == "header" or "header" in names)
+        marked = tag == "form" or tag not in HEADINGS and not BESIDE_NAMES.isdisjoint(telling)
         can_be = tag not in ("html", "body", "article", "main")
-        stack.append((tag, ".".join([tag, *names[:1]]), beside and can_be, at if marked and can_be else -1))
+        if len(stack) >= DEEPEST:
+            above = stack[DEEPEST - 2]
+            del stack[DEEPEST - 1:]
+        stack.append((tag, ".".join([tag, *names[:1]]), at if marked and can_be else -1, above[3] or beside and can_be,
+                      above[4] or tag in ("article", "main"), above[5] or tag == "a"))
     yield from block()
 
 

@@ -2,6 +2,7 @@
 
 import os
 import random
+import time
 from collections import Counter
 
 import numpy as np
@@ -27,13 +28,23 @@ from blocktables.llm.packing import hilbert_keys, pack_documents, read_tokenizer
     ("<form>Name<input></form>", ""),
     ("<article><h2><a href=x>Title</a></h2><p>Prose, of some length.</p><ul><li><a href=y>Source</a></ul><div class=share><a href=z>Share</a></div></article>",
      "Title\n\nProse, of some length.\n\nSource"),
-    ("no tags at all", "no tags at all"), ("<article><p>cut o", "cut o"), ("a < b & c &lt;d&gt;", "a < b & c <d>"),
+    ("<article><h2 id='search-and-share'>On search</h2><p>Prose, of some length.</p><section id=related-work><h2>Related</h2><p>Older prose, too.</p></section><div id=share>Share</div></article>",
+     "On search\n\nProse, of some length.\n\nRelated\n\nOlder prose, too."),
+    ("<article><p>Let <math><mi>x</mi><mo>=</mo><mn>2</mn><annotation>x=2</annotation></math>, then stop.</p></article>", "Let x=2, then stop."),
+    ("<p>yes</p> more <!-- cut o", "yes\n\nmore"), ("no tags at all", "no tags at all"), ("<article><p>cut o", "cut o"), ("a < b & c &lt;d&gt;", "a < b & c <d>"),
     ("", ""), (None, ""), ("<nav>only a menu</nav>", ""), ("<p", "<p"),
 ])
 def test_main_text(html, text):
     assert main_text(html) == text
 
 
+@pytest.mark.parametrize("page", ["<a " * 350_000, "<a '" * 250_000, "<div>" * 200_000, "<p>One, two.</p>" + "<b" * 500_000, "<!--" * 250_000])
+def test_damaged_pages_take_no_longer_than_their_length(page):
+    start = time.process_time()
+    main_text(page)
+    assert time.process_time() - start < 10
+
+
 def test_every_page_has_a_row(spark):
     pages = spark.createDataFrame([(1, "u", "<p>é a</p>", "x"), (1, None, None, "y"), (None, "u", "", "z")], "page_id long, url string, html string, text string")
     assert sorted((r["page_id"] or 0, r["text"], r["n_chars"]) for r in extract_text(pages).collect()) == [(0, "", 0), (1, "", 0), (1, "é a", 3)]
