@@ -81,10 +81,6 @@ def safe_column_name(name: Column) -> Column:
     return F.when(F.lower(name).isin(*RESERVED_COLUMN_NAMES), F.concat(F.lit("new"), name)).otherwise(name)
 
 
-def spark_type_of_tag(tag: str) -> str:
-    return TYPE_MAP.get(tag, FALLBACK_TYPES)[1]
-
-
 _DECIMAL_SCALES = {"decimal(38,0)": 0, "decimal(19,8)": 8, "decimal(20,8)": 8}
 _INTEGRAL = ("smallint", "int", "bigint")
 

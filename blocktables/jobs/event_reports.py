@@ -23,7 +23,8 @@ from blocktables.operators.checks import loaded_from_parsed, registry_of
 from blocktables.operators import flatten as FL
 from blocktables.operators import registry as R
 from blocktables.operators.flatten import flattened, parse_events
-from blocktables.tables import raw_event_log
+from blocktables.sinks.files import write_ddl_script
+from blocktables.tables import raw_event_log, scratch_dir
 
 
 def loaded(spark: SparkSession, root: str, *types: str) -> DataFrame:
@@ -139,10 +140,17 @@ def account_activity_sessions(spark: SparkSession, root: str) -> DataFrame:
     return A.account_activity_sessions(loaded(spark, root))
 
 
+def _stored(rows: DataFrame, name: str, *by: str) -> DataFrame:
+    """Write a job's table to a new folder, split by the columns `by`, and read it back."""
+    path = scratch_dir(rows.sparkSession, name)
+    rows.write.partitionBy(*by).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+
+
 def check_event_rows(spark: SparkSession, root: str) -> DataFrame:
-    """Rejected raw rows with their reasons."""
+    """Rejected raw rows with their reasons, as kept in a quarantine table split by day file."""
     parsed = parse_events(raw_event_log(spark, root))
-    return _check_rows(parsed, registry_of(parsed))
+    return _stored(_check_rows(parsed, registry_of(parsed)), "rejects", "log_file")
 
 
 def flatten_all(spark: SparkSession, root: str) -> DataFrame:
@@ -151,8 +159,8 @@ def flatten_all(spark: SparkSession, root: str) -> DataFrame:
 
 
 def infer_event_schemas(spark: SparkSession, root: str) -> DataFrame:
-    """The schema registry over the whole raw log."""
-    return R.infer_event_schemas(flatten_all(spark, root))
+    """The schema registry over the whole raw log, stored as a table."""
+    return _stored(R.infer_event_schemas(flatten_all(spark, root)), "registry")
 
 
 def distinct_signatures(spark: SparkSession, root: str) -> DataFrame:
@@ -161,8 +169,10 @@ def distinct_signatures(spark: SparkSession, root: str) -> DataFrame:
 
 
 def build_create_table_ddl(spark: SparkSession, root: str) -> DataFrame:
-    """One create-table statement per event type, from the registry over all rows."""
-    return R.build_create_table_ddl(registry_of(parse_events(raw_event_log(spark, root))))
+    """One create-table statement per event type, from the registry over all rows; also written as one text file."""
+    ddl = checkpointed(R.build_create_table_ddl(registry_of(parse_events(raw_event_log(spark, root)))))
+    write_ddl_script(ddl, scratch_dir(spark, "ddl"))
+    return ddl
 
 
 def event_type_names(spark: SparkSession, root: str) -> DataFrame:
@@ -171,8 +181,12 @@ def event_type_names(spark: SparkSession, root: str) -> DataFrame:
 
 
 def publish_dataset_manifest(spark: SparkSession, root: str) -> DataFrame:
-    """Event tables to publish as datasets, with row counts and date span."""
-    return R.dataset_manifest(flatten_all(spark, root))
+    """Publish the event tables as datasets, each once, with row counts and date span; fails if types share a dataset name."""
+    path = scratch_dir(spark, "manifest")
+    shared = R.publish_datasets(flatten_all(spark, root), path).collect()
+    if shared:
+        raise ValueError(f"event types that would share a dataset: {[r['event_types'] for r in shared]}")
+    return spark.read.parquet(path)
 
 
 def payload_fields_long(spark: SparkSession, root: str) -> DataFrame:

@@ -58,13 +58,6 @@ def spread(raw: DataFrame) -> DataFrame:
     return raw.repartition(n) if raw.rdd.getNumPartitions() < n else raw
 
 
-def with_dates(parsed: DataFrame) -> DataFrame:
-    """Adds `date` (UTC day of unix_time) and `file_day` (day named by log_file)."""
-    return parsed.withColumn("date", date_of_seconds(F.col("unix_time"))).withColumn(
-        "file_day", day_of_log_file(F.col("log_file"))
-    )
-
-
 def flattened(parsed: DataFrame) -> DataFrame:
     """Rows with a valid payload and at least one field, in flattened form.
 
@@ -89,12 +82,6 @@ def packed_events(parsed: DataFrame) -> DataFrame:
         F.nullif(F.col("authorizers"), F.lit("")).alias("authorizers"), "event_type", packed_values(F.col("all_fields")).alias("events"))
 
 
-def flatten_day(raw: DataFrame, day_file: str) -> DataFrame:
-    """Flattened rows of one day file (`yyyy-MM-dd.tsv`), identical rows kept apart."""
-    parsed = parse_events(raw.where(F.col("log_file") == F.lit(day_file)))
-    return flattened(parsed).select(*FLAT_COLUMNS)
-
-
 def payload_fields_long(parsed: DataFrame) -> DataFrame:
     """One row per field of every valid payload, in payload order, repeats kept."""
     rows = parsed.where(F.col("valid"))

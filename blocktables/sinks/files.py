@@ -33,15 +33,6 @@ def export_lines(flat: DataFrame, registry: DataFrame, strip_markers: bool = Fal
                        F.array_join(cells, "\t").alias("line"))
 
 
-def write_exports(lines: DataFrame, path: str) -> None:
-    """Write lines under `path`/<export_name>/, replacing the day's earlier export.
-
-    Rows are rebalanced by export name so a hot type can spread over several
-    files while a rare type stays in one.
-    """
-    lines.hint("rebalance", "export_name").write.mode("overwrite").partitionBy("export_name").text(path)
-
-
 def write_ddl_script(ddl: DataFrame, path: str) -> None:
     """One statement per line, ordered by table name, as a single text file replacing the earlier one."""
     ddl.orderBy("table_name").select("ddl").coalesce(1).write.mode("overwrite").text(path)
