@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from blocktables.operators import analytics as A
 from blocktables.operators import approx as AP
 from blocktables.operators import clusters as CL
+from blocktables.operators import composites as CO
 from blocktables.operators import gains as GA
 from blocktables.operators import graph as G
 from blocktables.operators import market as M
@@ -194,6 +195,11 @@ def payload_fields_long(spark: SparkSession, root: str) -> DataFrame:
     return FL.payload_fields_long(parse_events(raw_event_log(spark, root)))
 
 
+def unnest_composite_values(spark: SparkSession, root: str) -> DataFrame:
+    """The values inside the events' lists and dictionaries, one row each."""
+    return CO.unnest_composites(raw_event_log(spark, root))
+
+
 def merge_duplicate_fields(spark: SparkSession, root: str) -> DataFrame:
     """Field names repeated inside one event and the tags the merge keeps."""
     return FL.duplicate_field_report(parse_events(raw_event_log(spark, root)))
