@@ -82,45 +82,42 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
 
 
 def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-8, max_rounds: int = 500,
-             check_every: int = 5) -> DataFrame:
+             check_every: int = 10) -> DataFrame:
     """(address, rank): PageRank over weighted directed edges; ranks sum to 1.
 
-    Power iteration: rank(v) = (1 - d) / N + d * (sum of rank(u) w(u,v) / W(u)
-    over in-edges + dangling mass / N), until the largest change is below
-    `tol` times the mean rank 1 / N (checked every `check_every` rounds). Each round is a join of the
-    edge list with the rank table and a group-by on the destination; the new
-    rank table is checkpointed every round, since each round reads the previous
-    one twice and an unbroken lineage would grow exponentially.
+    Every account starts with a weight of 1. In each round its weight becomes 1 + d * (sum of weight(u) w(u,v) / W(u)
+    over in-edges). Accounts without out-edges hand their rank to all alike, which raises all weights by one
+    factor, so the weights divided by their sum are the ranks. Rounds end when the largest change of a weight in
+    `check_every` rounds is below `tol` times the mean weight.
+
+    A round reads the weights once, so `check_every` rounds are one job, and only then are they checkpointed. Its join
+    shuffles both sides: a table sent to every executor would pass through the driver anew in each round.
     """
     e = graph_edges(edges)
     out_w = e.groupBy("src").agg(F.sum("w").alias("out_weight"))
     links = checkpointed(e.join(out_w, "src").select(
-        "src", "dst", (F.col("w") / F.col("out_weight")).alias("p")))
+        "src", "dst", (F.lit(damping) * F.col("w") / F.col("out_weight")).alias("p")))
     nodes = checkpointed(e.select(F.col("src").alias("address")).union(
-        e.select(F.col("dst").alias("address"))).distinct().join(
-        out_w.select(F.col("src").alias("address"), F.lit(True).alias("has_out")), "address", "left"))
+        e.select(F.col("dst").alias("address"))).distinct().select("address", F.lit(1.0).alias("weight")))
     n = nodes.count()
     if n == 0:
         return nodes.select("address", F.lit(None).cast("double").alias("rank"))
-    rank = checkpointed(nodes.select("address", "has_out", F.lit(1.0 / n).alias("rank")))
-    for i in range(1, max_rounds + 1):
-        # The dangling total is a single number, folded into the update as a literal.
-        d_val = rank.where(F.col("has_out").isNull()).agg(F.coalesce(F.sum("rank"), F.lit(0.0))).first()[0]
-        contrib = links.join(rank.select(F.col("address").alias("src"), "rank"), "src").groupBy("dst").agg(
-            F.sum(F.col("rank") * F.col("p")).alias("c"))
-        new = rank.select("address", "has_out", F.col("rank").alias("old")).join(
-            contrib.withColumnRenamed("dst", "address"), "address", "left")
-        new = new.select("address", "has_out", "old", (F.lit((1 - damping) / n) + F.lit(damping) * (
-            F.coalesce(F.col("c"), F.lit(0.0)) + F.lit(d_val / n))).alias("rank"))
+    weights = nodes
+    for _ in range(0, max_rounds, check_every):
+        new = weights
+        for _ in range(check_every):
+            sent = links.join(new.select(F.col("address").alias("src"), "weight").hint("shuffle_hash"), "src").select(
+                F.col("dst").alias("address"), (F.col("weight") * F.col("p")).alias("weight"))
+            new = sent.union(nodes).groupBy("address").agg(F.sum("weight").alias("weight"))
         new = checkpointed(new)
-        rank = new.drop("old")
-        if i % check_every == 0:
-            delta = new.agg(F.max(F.abs(F.col("rank") - F.col("old")))).first()[0]
-            if delta is not None and delta * n < tol:
-                break
+        change, total = new.join(weights.withColumnRenamed("weight", "old").hint("shuffle_hash"), "address").agg(
+            F.max(F.abs(F.col("weight") - F.col("old"))), F.sum("weight")).first()
+        weights = new
+        if change * n < tol * total:
+            break
     else:
         raise RuntimeError(f"ranks still change after {max_rounds} rounds")
-    return rank.select("address", "rank")
+    return weights.select("address", (F.col("weight") / F.lit(total)).alias("rank"))
 
 
 def reach_from(edges: DataFrame, source: str) -> DataFrame:

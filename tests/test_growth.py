@@ -3,10 +3,31 @@
 import os
 import tempfile
 
+from blocktables.operators import graph
 from blocktables.streaming.streams import flatten_stream
 from tests.test_reruns import COLUMNS, event
 
 
+def test_ranks_send_no_table_through_the_driver(spark, monkeypatch):
+    stored = []
+
+    def keep(df):
+        stored.append(df)
+        return df.checkpoint(eager=True)
+
+    monkeypatch.setattr(graph, "checkpointed", keep)
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="ranks-"))
+    edges = spark.createDataFrame([("a", "b", 3), ("a", "c", 1), ("b", "a", 2), ("d", "a", 1)], "src string, dst string, n_transfers long")
+    ranks = {r["address"]: r["rank"] for r in graph.pagerank(edges).collect()}
+    # c has no out-edges, so its rank is dealt to all.
+    alike = 0.15 / 4 + 0.85 * ranks["c"] / 4
+    for address, sent in {"a": ranks["b"] + ranks["d"], "b": 0.75 * ranks["a"], "c": 0.25 * ranks["a"], "d": 0}.items():
+        assert abs(ranks[address] - alike - 0.85 * sent) < 1e-8
+    assert abs(sum(ranks.values()) - 1) < 1e-9
+    rounds = [p for p in (df._jdf.queryExecution().executedPlan().toString() for df in stored) if "address" in p and "Join" in p]
+    assert rounds and not any("BroadcastHashJoin" in p for p in rounds)
+
+
 def test_small_files_are_flattened_in_one_batch(spark):
     source, out, state = (tempfile.mkdtemp(prefix="flat-") for _ in range(3))
     for day in (1, 2, 3):
