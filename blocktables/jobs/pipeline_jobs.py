@@ -113,11 +113,10 @@ def backfill_report(b: DailyBatch, days: list[str]) -> DataFrame:
     """Per day: raw rows, loaded, rejected, fieldless and late rows (they add up to the raw rows)."""
     spark = b.spark
     from blocktables.operators.checks import with_reasons
-    from blocktables.operators.flatten import parse_events
     from blocktables.functions.time import date_of_seconds
 
     registry = b._registry(max(days))
-    checked = with_reasons(parse_events(b._raw_days(days)), registry)
+    checked = with_reasons(b.events_of(days), registry)
     flat = F.col("valid") & (F.size("fields") > 0)
     ok = F.size("reasons") == 0
     on_day = date_of_seconds(F.col("unix_time")) == day_of_log_file(F.col("log_file"))

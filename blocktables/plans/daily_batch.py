@@ -62,6 +62,7 @@ class DailyBatch:
         self.last_load_report = None
         self.last_extracted = None
         self._known = None
+        self._parsed = None
 
     # -- completion markers -------------------------------------------------
     def completed(self) -> dict[tuple[str, str], int]:
@@ -84,11 +85,24 @@ class DailyBatch:
     def _raw_days(self, days: list[str]) -> DataFrame:
         return self._raw().where(F.col("log_file").isin([log_file_name(d) for d in days]))
 
+    def _events(self, through: str) -> DataFrame:
+        """The parsed rows of the day files up to and including `through`. They are stored, so that no later stage parses them again."""
+        upto = day_of_log_file(F.col("log_file")) <= F.lit(through).cast("date")
+        if self._parsed is None or self._parsed[0] < through:
+            rows = parse_events(self._raw().where(upto)).drop("all_fields")
+            path = scratch_dir(self.spark, "parsed")
+            rows.write.option("compression", "zstd").parquet(path)
+            self._parsed = through, self.spark.read.schema(rows.schema).parquet(path)
+        return self._parsed[1].where(upto)
+
+    def events_of(self, days: list[str]) -> DataFrame:
+        """The parsed rows of the days' files."""
+        return self._events(max(days)).where(F.col("log_file").isin([log_file_name(d) for d in days]))
+
     def _stats(self, through: str) -> DataFrame:
-        """Field statistics of each day file up to and including `through`; the log is parsed once for all days asked for."""
+        """Field statistics of each day file up to and including `through`; they are computed once for all days asked for."""
         if self._known is None or self._known[0] < through:
-            upto = self._raw().where(day_of_log_file(F.col("log_file")) <= F.lit(through).cast("date"))
-            self._known = through, checkpointed(daily_field_stats(flattened(parse_events(upto))))
+            self._known = through, checkpointed(daily_field_stats(flattened(self._events(through))))
         return self._known[1].where(F.col("day") <= F.lit(through).cast("date"))
 
     def _registry(self, through: str) -> DataFrame:
@@ -103,15 +117,19 @@ class DailyBatch:
                     by: list[str] | None = None) -> None:
         """Write each day's rows to its own folder, split by `by`, in place of all that the folder held.
 
-        So a type that vanished leaves nothing stale, and a day without rows gets an empty folder. Days are
-        written side by side; each reads its own rows only.
+        All folders are emptied first, so a type that vanished leaves nothing stale, and a day without rows keeps an
+        empty folder. One pass over the rows then fills them, however many days there are.
         """
-        def write(day: str) -> None:
-            w = df.where(F.col("log_file") == log_file_name(day)).drop("log_file").write.mode("overwrite")
+        nothing = df.drop("log_file").where(F.lit(False))
+
+        def clear(day: str) -> None:
+            w = nothing.write.mode("overwrite")
             getattr(w.partitionBy(*by) if by else w, fmt)(f"{path}/log_file={log_file_name(day)}")
 
         with ThreadPoolExecutor(max_workers=8) as pool:
-            list(pool.map(write, days))
+            list(pool.map(clear, days))
+        rows = df.where(F.col("log_file").isin([log_file_name(d) for d in days]))
+        getattr(rows.write.mode("append").partitionBy("log_file", *(by or [])), fmt)(path)
 
     def _read_days(self, path: str, days: list[str], schema: str, fmt: str = "parquet") -> DataFrame:
         """What the days' folders hold. The schema is given, since an empty day's folder shows none."""
@@ -124,7 +142,8 @@ class DailyBatch:
         for name, losses in zip(("lost_blocks", "unresolved"), extraction_losses(*inputs, days)):
             self._write_days(checkpointed(losses.withColumn("log_file", F.concat(F.col("day").cast("string"), F.lit(".tsv"))).drop("day")),
                              f"{self.out}/{name}", days)
-        rows = checkpointed(rows.withColumn("log_file", F.concat(F.col("day").cast("string"), F.lit(".tsv"))))
+        # A name that can't be null lets the writer keep the order of the lines instead of sorting them by day again.
+        rows = checkpointed(rows.withColumn("log_file", F.concat_ws("", F.col("day").cast("string"), F.lit(".tsv"))))
         # Lines in (height, event_index) order: range-partitioned and sorted before writing.
         ordered = rows.orderBy("log_file", "height", "event_index")
         lines = ordered.select("log_file", raw_line(ordered).alias("value"))
@@ -133,7 +152,7 @@ class DailyBatch:
         return self._counts_by_file(rows, days)
 
     def flatten(self, days: list[str]) -> dict[str, int]:
-        flat = flattened(parse_events(self._raw_days(days))).select("log_file", *FLAT_COLUMNS)
+        flat = flattened(self.events_of(days)).select("log_file", *FLAT_COLUMNS)
         self._write_days(flat, f"{self.out}/flat", days, by=["event_type"])
         return self._counts_by_file(self._flat(days), days)
 
@@ -141,7 +160,7 @@ class DailyBatch:
         return self._read_days(f"{self.out}/flat", days, FLAT_SCHEMA)
 
     def check(self, days: list[str], registry: DataFrame) -> dict[str, int]:
-        checked = with_reasons(parse_events(self._raw_days(days)), registry)
+        checked = with_reasons(self.events_of(days), registry)
         rejects = checkpointed(checked.where(F.size("reasons") > 0).select(
             "log_file", "block_id", "tx_id", "event_type", "unix_time", "reasons"))
         self._write_days(rejects, f"{self.out}/rejects", days)
@@ -149,14 +168,14 @@ class DailyBatch:
 
     def loaded(self, days: list[str], registry: DataFrame) -> DataFrame:
         """Loaded rows of the days: flattened, dated on their file's day, without reject reasons."""
-        checked = with_reasons(parse_events(self._raw_days(days)), registry)
+        checked = with_reasons(self.events_of(days), registry)
         ok = checked.where((F.size("reasons") == 0)
                            & (date_of_seconds(F.col("unix_time")) == day_of_log_file(F.col("log_file"))))
         return flattened(ok)
 
     def load(self, days: list[str], registry: DataFrame) -> dict[str, int]:
         accepted = scratch_dir(self.spark, "accepted")
-        rows = self.loaded(days, registry)
+        rows = self.loaded(days, registry).drop("payload")
         rows.write.partitionBy("event_type").parquet(accepted)
         rows = self.spark.read.schema(rows.schema).parquet(accepted)
         report = checkpointed(load_event_tables(rows, registry, self.database, f"{self.out}/tables", days=days))
@@ -173,18 +192,19 @@ class DailyBatch:
 
     def ddl(self, days: list[str]) -> dict[str, int]:
         """Each day's statements have the columns known by that day, whichever days run together."""
-        counts = {}
-        for day in days:
+        def write(day: str) -> int:
             ddl = checkpointed(build_create_table_ddl(self._registry(day), self.database))
             write_ddl_script(ddl, f"{self.out}/ddl/{day}")
-            counts[day] = ddl.count()
-        return counts
+            return ddl.count()
+
+        self._stats(max(days))
+        with ThreadPoolExecutor(max_workers=8) as pool:
+            return dict(zip(days, pool.map(write, days)))
 
     def manifest(self, days: list[str]) -> dict[str, int]:
         """The manifest covers all days that have ever run, so that running an earlier one again loses nothing."""
         last = max([*days, *(day for day, stage in self.completed() if stage == "publish_dataset_manifest")])
-        upto = self._raw().where(day_of_log_file(F.col("log_file")) <= F.lit(last).cast("date"))
-        by_file = checkpointed(dataset_manifest_by_file(flattened(parse_events(upto)), self.database))
+        by_file = checkpointed(dataset_manifest_by_file(flattened(self._events(last)), self.database))
         # The manifest is keyed by event type and rewritten whole, so a rerun registers nothing twice.
         merge_manifests(by_file).write.mode("overwrite").parquet(f"{self.out}/manifest")
         first = [r["first"] for r in by_file.groupBy("event_type").agg(F.min("log_file").alias("first")).collect()]

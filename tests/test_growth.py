@@ -4,8 +4,9 @@ import os
 import tempfile
 
 from blocktables.operators import graph
+from blocktables.plans import daily_batch
 from blocktables.streaming.streams import flatten_stream
-from tests.test_reruns import COLUMNS, event
+from tests.test_reruns import COLUMNS, batch_over, event
 
 
 def test_ranks_send_no_table_through_the_driver(spark, monkeypatch):
@@ -34,3 +35,17 @@ def test_small_files_are_flattened_in_one_batch(spark):
         spark.createDataFrame([event("A.1.X.T", day)], COLUMNS).coalesce(1).write.mode("append").parquet(source)
     assert sorted(r["log_file"] for r in flatten_stream(spark, source, out, state).collect()) == [f"2026-03-0{d}.tsv" for d in (1, 2, 3)]
     assert [f for f in os.listdir(f"{state}/commits") if f.isdigit()] == ["0"]
+
+
+def test_a_range_of_days_is_parsed_once(spark, monkeypatch):
+    parsed = []
+    parse = daily_batch.parse_events
+    monkeypatch.setattr(daily_batch, "parse_events", lambda raw: parsed.append(1) or parse(raw))
+    days = ["2026-03-01", "2026-03-02"]
+    batch = batch_over(spark, [event("A.1.X.T", 1), event("A.1.X.T", 2), event("A.1.X.U", 2)], tempfile.mkdtemp(prefix="once-"), "once_test")
+    registry = batch._registry(days[-1])
+    assert batch.flatten(days) == batch.export(days, registry) == {days[0]: 1, days[1]: 2}
+    batch.check(days, registry)
+    batch.load(days, registry)
+    batch.manifest(days)
+    assert len(parsed) == 1
