@@ -5,8 +5,9 @@
    similarity 0.75 miss each other in all 55 groups with probability (1 - 0.75^4)^55, below 1e-9.
 3. The candidates around one leader are cut into tiles of neighbouring sizes and bounded volume, and
    each pair of tiles is a task of its own, so that no large family of copies meets in one task.
-4. In a tile, bit counts of hashed bitmaps bound each overlap from above. Only pairs that can reach
-   the threshold have their sorted arrays intersected, and only if no earlier link connects them.
+4. In a tile, a set whose shingles are mostly its own is done. For the others, bit counts of bitmaps bound
+   each overlap from above. Only pairs that can reach the threshold have their sorted arrays intersected,
+   and only if no earlier link connects them.
 5. The links' connected components are the result.
 """
 
@@ -26,7 +27,7 @@ from blocktables.llm.words import mix, shingle_hashes, slices, word_hashes
 from blocktables.tables import read_table
 
 BANDS, MINIMA = 55, 4
-TILE_SETS, TILE_SHINGLES = 512, 1 << 20
+TILE_SETS, TILE_SHINGLES = 1024, 1 << 20
 _ORDERS = mix(np.arange(1, BANDS * MINIMA + 1, dtype=np.uint64)).astype(np.uint32) | np.uint32(1)
 
 
@@ -82,25 +83,31 @@ def tile_links(ids: list[int], sets: list[np.ndarray], percent: int) -> list[tup
     order = sorted(range(len(sets)), key=lambda k: (len(sets[k]), ids[k]))
     ids, sets = [ids[k] for k in order], [sets[k] for k in order]
     sizes = np.array([len(s) for s in sets])
-    width = 1 << max(6, min(14, int(2 * sizes[-1] - 1).bit_length()))
-    flags = np.zeros((len(sets), width), dtype=bool)
-    for row, s in enumerate(sets):
-        flags[row, (s % np.uint64(width)).astype(np.int64)] = True
+    rows = np.repeat(np.arange(len(sets)), sizes)
+    _, which, uses = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    # Frequent shingles get a bit of their own, the others share the upper half; those of a single set need none.
+    half = 1 << max(5, min(13, int(2 * sizes[-1] - 1).bit_length()))
+    bits = np.empty(len(uses), dtype=np.int64)
+    bits[np.argsort(-uses, kind="stable")] = np.arange(len(uses))
+    bits = np.where(bits < half, bits, half + bits % half)
+    common = uses[which] > 1
+    shared = np.bincount(rows[common], minlength=len(sets))
+    flags = np.zeros((len(sets), 2 * half), dtype=bool)
+    flags[rows[common], bits[which[common]]] = True
     maps = np.packbits(flags, axis=1).view(np.uint64)
+    hidden = shared - np.bitwise_count(maps).sum(axis=1, dtype=np.int64)
+    able = 100 * shared >= percent * sizes
     group, links = np.arange(len(sets)), []
-    for a in range(len(sets) - 1):
+    for a in np.flatnonzero(able):
         end = int(np.searchsorted(sizes, 100 * sizes[a] // percent, side="right"))
-        rest = np.arange(a + 1, end)
-        rest = rest[group[rest] != group[a]]
-        only_a = np.bitwise_count(maps[a] & ~maps[rest]).sum(axis=1, dtype=np.int64)
-        only_b = np.bitwise_count(maps[rest] & ~maps[a]).sum(axis=1, dtype=np.int64)
-        bound = np.minimum(sizes[a] - only_a, sizes[rest] - only_b)
+        rest = a + 1 + np.flatnonzero(able[a + 1:end] & (group[a + 1:end] != group[a]))
+        bound = np.bitwise_count(maps[a] & maps[rest]).sum(axis=1, dtype=np.int64) + np.minimum(hidden[a], hidden[rest])
         for b in rest[100 * bound >= percent * (sizes[a] + sizes[rest] - bound)]:
             if group[a] == group[b]:
                 continue
             at = np.minimum(np.searchsorted(sets[b], sets[a]), len(sets[b]) - 1)
-            common = int(np.count_nonzero(sets[b][at] == sets[a]))
-            if 100 * common >= percent * (len(sets[a]) + len(sets[b]) - common):
+            overlap = int(np.count_nonzero(sets[b][at] == sets[a]))
+            if 100 * overlap >= percent * (len(sets[a]) + len(sets[b]) - overlap):
                 links.append((ids[a], ids[b]))
                 group[group == group[b]] = group[a]
     return links
@@ -129,11 +136,13 @@ def _compare(percent: int):
 def _tasks(members: DataFrame) -> DataFrame:
     """(id, tasks): the tile pairs in which each set is compared, for `members` (leader, id, n)."""
     size = [F.count(F.lit(1)).alias("sets"), F.sum("n").alias("volume")]
+    groups = members.groupBy("leader").agg(*size, F.min("n").alias("least"))
     fits = (F.col("sets") <= TILE_SETS) & (F.col("volume") <= TILE_SHINGLES)
-    # Similar sets differ in size by a third at most, so they share one of two neighbouring bands.
-    band = F.floor(F.log(F.col("n")) / F.log(F.lit(4 / 3)))
-    tiled = members.join(members.groupBy("leader").agg(*size), "leader").select(
-        "leader", "id", "n", F.explode(F.when(fits, F.array(F.lit(-2).cast("long"))).otherwise(F.array(band - 1, band))).alias("tile"))
+    # Similar sets differ in size by a third at most, so they share one of two neighbouring bands. Bands start at the
+    # group's smallest set, so that sets of about one size are in one tile only.
+    band = F.floor(F.log(F.col("n") / F.col("least")) / F.log(F.lit(1.34)))
+    tiles = F.when(fits | (band == 0), F.array(F.lit(0).cast("long"))).otherwise(F.array(band - 1, band))
+    tiled = members.join(groups, "leader").select("leader", "id", "n", F.explode(tiles).alias("tile"))
     parts = F.greatest(F.ceil(F.col("sets") / TILE_SETS), F.ceil(F.col("volume") / TILE_SHINGLES))
     placed = tiled.join(tiled.groupBy("leader", "tile").agg(*size).where("sets > 1"), ["leader", "tile"]).withColumn("parts", parts)
     own = F.pmod(F.xxhash64("id"), F.col("parts"))
@@ -161,7 +170,8 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     members = stored(keys.join(leaders, "key").select("leader", "id", "n").distinct(), "members")
     tasks = stored(_tasks(members), "tasks")
     entries = tasks.agg(F.coalesce(F.sum(F.size("tasks")), F.lit(0))).first()[0]
-    placed = join_stored(texts, tasks, "id", entries=entries).select("id", "text", "tasks").mapInArrow(
+    candidates = join_stored(texts, tasks.select("id"), "id", "left_semi")
+    placed = join_stored(candidates, tasks, "id", entries=entries).select("id", "text", "tasks").mapInArrow(
         _placed_sets(width), "task long, id long, shingles binary")
     links = placed.repartition("task").sortWithinPartitions("task").mapInArrow(_compare(percent), "a long, b long")
     reached = components(links).select(F.col("node").alias("first"), "component")

@@ -9,7 +9,7 @@ import pyarrow as pa
 
 from blocktables.llm.components import components
 from blocktables.llm.exact_dedup import distinct_documents, exact_duplicates
-from blocktables.llm.jaccard_join import keep_one_of_each, near_duplicates, tile_links
+from blocktables.llm.jaccard_join import _tasks, keep_one_of_each, near_duplicates, tile_links
 from blocktables.llm.words import shingle_hashes, word_hashes
 
 SCHEMA = "doc_id long, text string, component_id string, task int"
@@ -90,6 +90,30 @@ def test_tiles_connect_what_brute_force_connects():
                 assert groups[a] == groups[b]
 
 
+def test_tiles_with_more_shared_shingles_than_bits():
+    rng = np.random.default_rng(2)
+    known = np.unique(rng.integers(0, 1 << 60, 4000, dtype=np.uint64))
+    sets = []
+    for _ in range(40):
+        base = rng.choice(known, 100, replace=False)
+        sets += [np.unique(np.concatenate([base[k:], rng.choice(known, k)])) for k in (0, 8, 13, 15, 17, 30)]
+    groups = list(range(len(sets)))
+    for a, b in tile_links(list(range(len(sets))), sets, 75):
+        groups = [groups[a] if g == groups[b] else g for g in groups]
+    for a in range(len(sets)):
+        for b in range(a):
+            common = len(np.intersect1d(sets[a], sets[b]))
+            if 100 * common >= 75 * (len(sets[a]) + len(sets[b]) - common):
+                assert groups[a] == groups[b]
+    assert len(set(groups)) >= 40
+
+
+def test_sets_of_one_size_meet_in_one_tile_pair_only(spark, monkeypatch):
+    monkeypatch.setattr("blocktables.llm.jaccard_join.TILE_SETS", 4)
+    members = spark.range(40).selectExpr("0L as leader", "id", "100 + id % 10 as n")
+    assert {len(r["tasks"]) for r in _tasks(members).collect()} == {10}
+
+
 def test_large_families_are_compared_in_several_tiles(spark, monkeypatch):
     monkeypatch.setattr("blocktables.llm.jaccard_join.TILE_SETS", 4)
     rows = corpus()
